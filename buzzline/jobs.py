@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buzzline.plans import linking
+from buzzline.plans import forum, linking
 from buzzline.sources.tables import load
 
 
@@ -54,3 +54,99 @@ def hourly_comment_profile(spark: SparkSession, root: str) -> DataFrame:
 def approx_comment_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate delay quantiles per community."""
     return linking.approx_comment_latency_quantiles(_posts(spark, root), _comments(spark, root))
+
+
+
+def scan_clean_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Typed kept posts with their 24-hour response window."""
+    return forum.scan_clean_posts(_posts(spark, root))
+
+
+def scan_clean_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Typed kept comments with the parent post id parsed out."""
+    return forum.scan_clean_comments(_comments(spark, root))
+
+
+def quarantine_forum_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows that validation drops, with the first reason."""
+    return forum.quarantine_forum_rows(_posts(spark, root), _comments(spark, root))
+
+
+def dedupe_latest_posts(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per post id."""
+    return forum.dedupe_latest_posts(_posts(spark, root))
+
+
+def merge_comment_crawls(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per comment id."""
+    return forum.merge_comment_crawls(_comments(spark, root))
+
+
+def daily_forum_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Posts and comments created per community and UTC day."""
+    return forum.daily_forum_activity(_posts(spark, root), _comments(spark, root))
+
+
+def removed_content_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Removed, deleted and empty comments per community and day."""
+    return forum.removed_content_daily(_comments(spark, root))
+
+
+def daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Mean comment sentiment per community and day."""
+    return forum.daily_sentiment(_comments(spark, root))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Crawl delay profile per source table and arrival day."""
+    return forum.late_arrival_report(_posts(spark, root), _comments(spark, root))
+
+
+def duplicate_crawl_report(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated rows and re-crawled ids of each forum table."""
+    return forum.duplicate_crawl_report(_posts(spark, root), _comments(spark, root))
+
+
+def link_domain_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Link posts per target host and month."""
+    return forum.link_domain_counts(_posts(spark, root))
+
+
+def post_content_stats_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Post content profile per community and month."""
+    return forum.post_content_stats_monthly(_posts(spark, root))
+
+
+def post_comment_counts_24h(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct first-day comments of every kept post id."""
+    return forum.post_comment_counts_24h(_posts(spark, root), _comments(spark, root))
+
+
+def top_posts_by_24h_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten posts by first-day comments per community and month."""
+    return forum.top_posts_by_24h_comments(_posts(spark, root), _comments(spark, root))
+
+
+def orphan_comments(spark: SparkSession, root: str) -> DataFrame:
+    """Kept comments whose post cannot be found."""
+    return forum.orphan_comments(_posts(spark, root), _comments(spark, root))
+
+
+def thread_activity_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Each thread's whole comment life."""
+    return forum.thread_activity_spans(_posts(spark, root), _comments(spark, root))
+
+
+def thread_burst_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of thread activity split by quiet hours."""
+    return forum.thread_burst_sessions(_comments(spark, root))
+
+
+def comment_score_by_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Comment scores by delay after the post."""
+    return forum.comment_score_by_latency(_posts(spark, root), _comments(spark, root))
+
+
+def approx_distinct_threads_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct threads commented per community and day."""
+    return forum.approx_distinct_threads_daily(_comments(spark, root))
