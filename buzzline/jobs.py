@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buzzline.plans import forum, linking
+from buzzline.plans import forum, linking, trends
 from buzzline.sources.tables import load
 
 
@@ -21,6 +21,18 @@ def _comments(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "forum_comments")
 
 
+def _series(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "trend_series")
+
+
+def _daily(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "trend_daily")
+
+
+def _overall(spark: SparkSession, root: str) -> DataFrame:
+    return load(spark, root, "trend_overall")
+
+
 def link_posts_comments(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of each kept post with its comments from the first 24 hours."""
     return linking.link_posts_comments(_posts(spark, root), _comments(spark, root))
@@ -150,3 +162,78 @@ def comment_score_by_latency(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_threads_daily(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct threads commented per community and day."""
     return forum.approx_distinct_threads_daily(_comments(spark, root))
+
+
+def series_month_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Whole calendar months each requested series must cover."""
+    return trends.series_month_windows(_series(spark, root))
+
+
+def invalid_series_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Requests whose range gives fewer or different months than asked."""
+    return trends.invalid_series_requests(_series(spark, root))
+
+
+def trend_window_status(spark: SparkSession, root: str) -> DataFrame:
+    """Every requested extract as ok, no_data or error."""
+    return trends.trend_window_status(_series(spark, root), _daily(spark, root), _overall(spark, root))
+
+
+def unrequested_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """Landed daily extracts no request covers."""
+    return trends.unrequested_extracts(_series(spark, root), _daily(spark, root))
+
+
+def monthly_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Month weights of every series from its coarse extract."""
+    return trends.monthly_weights(_series(spark, root), _overall(spark, root))
+
+
+def rescale_daily_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable landed daily row scaled by its month weight."""
+    return trends.rescale_daily_trends(_daily(spark, root), _overall(spark, root))
+
+
+def build_adjusted_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Adjusted daily interest of every requested series, numbered."""
+    return trends.build_adjusted_trends(_series(spark, root), _daily(spark, root), _overall(spark, root))
+
+
+def partial_trend_days(spark: SparkSession, root: str) -> DataFrame:
+    """Adjusted days the source marked incomplete."""
+    return trends.partial_trend_days(_series(spark, root), _daily(spark, root))
+
+
+def missing_trend_days(spark: SparkSession, root: str) -> DataFrame:
+    """Requested days without a usable adjusted value, and why."""
+    return trends.missing_trend_days(_series(spark, root), _daily(spark, root), _overall(spark, root))
+
+
+def trend_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly totals of adjusted interest per series."""
+    return trends.trend_monthly_totals(_series(spark, root), _daily(spark, root), _overall(spark, root))
+
+
+def trend_year_over_year(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly totals beside the same month a year earlier."""
+    return trends.trend_year_over_year(_series(spark, root), _daily(spark, root), _overall(spark, root))
+
+
+def trend_rolling_7d(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing seven-day mean of each adjusted series."""
+    return trends.trend_rolling_7d(_series(spark, root), _daily(spark, root), _overall(spark, root))
+
+
+def trend_volatility_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of adjusted interest within each series month."""
+    return trends.trend_volatility_monthly(_series(spark, root), _daily(spark, root), _overall(spark, root))
+
+
+def trend_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Days far above the series' recent level."""
+    return trends.trend_spikes(_series(spark, root), _daily(spark, root), _overall(spark, root))
+
+
+def trend_geo_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Regions of each keyword ranked by mean interest per year."""
+    return trends.trend_geo_rank(_series(spark, root), _daily(spark, root), _overall(spark, root))
