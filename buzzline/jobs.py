@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buzzline.plans import forum, linking, trends
+from buzzline.plans import forum, linking, text, trends
 from buzzline.sources.tables import load
 
 
@@ -237,3 +237,18 @@ def trend_spikes(spark: SparkSession, root: str) -> DataFrame:
 def trend_geo_rank(spark: SparkSession, root: str) -> DataFrame:
     """Regions of each keyword ranked by mean interest per year."""
     return trends.trend_geo_rank(_series(spark, root), _daily(spark, root), _overall(spark, root))
+
+
+def keyword_mentions_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Comments mentioning each tracked search keyword per UTC day."""
+    return text.keyword_mentions_daily(_series(spark, root), _comments(spark, root))
+
+
+def top_terms_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 most used comment terms per community and month."""
+    return text.top_terms_monthly(_comments(spark, root))
+
+
+def approx_top_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy-hitter comment terms of each month."""
+    return text.approx_top_terms(_comments(spark, root))
