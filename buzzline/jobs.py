@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buzzline.plans import forum, linking, text, trends
+from buzzline.plans import analysis, forum, linking, text, trends
 from buzzline.sources.tables import load
 
 
@@ -252,3 +252,10 @@ def top_terms_monthly(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_terms(spark: SparkSession, root: str) -> DataFrame:
     """Heavy-hitter comment terms of each month."""
     return text.approx_top_terms(_comments(spark, root))
+
+
+def keyword_mentions_vs_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of keyword mentions with search interest per series and lag."""
+    return analysis.keyword_mentions_vs_trend(
+        _series(spark, root), _comments(spark, root), _daily(spark, root), _overall(spark, root)
+    )

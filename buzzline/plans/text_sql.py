@@ -38,3 +38,5 @@ mb AS (SELECT id, {_day('s')} AS day, {_terms('body')} AS t
 kw AS (SELECT DISTINCT array_to_string({_terms('keyword')}, ' ') AS keyword FROM trend_series
        WHERE len({_terms('keyword')}) > 0)
 """
+
+KEYWORD_MENTION_COMMENTS = "WITH " + MENTION_BASE + " SELECT mb.id, mb.day, c.body FROM mb JOIN cur_comments c USING (id)"
