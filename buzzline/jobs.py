@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from buzzline import exports
 from buzzline.plans import analysis, forum, linking, text, trends
+from buzzline.session import fresh_dir
 from buzzline.sources.tables import load
 
 
@@ -259,3 +261,22 @@ def keyword_mentions_vs_trend(spark: SparkSession, root: str) -> DataFrame:
     return analysis.keyword_mentions_vs_trend(
         _series(spark, root), _comments(spark, root), _daily(spark, root), _overall(spark, root)
     )
+
+
+def export_pairs_portable_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the pairs as one portable CSV under the shared folder; return the file's rows."""
+    path = exports.export_pairs_portable_csv(
+        _posts(spark, root), _comments(spark, root), fresh_dir(spark, "pairs_portable_csv")
+    )
+    return exports.read_csv_back(spark, path)
+
+
+def export_adjusted_trends_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write the indexed adjusted-trend CSV under the shared folder; return the file's rows."""
+    path = fresh_dir(spark, "adjusted_trends_csv")
+    written = exports.export_adjusted_trends_csv(
+        _series(spark, root), _daily(spark, root), _overall(spark, root), path
+    )
+    if not written:
+        return spark.createDataFrame([], "index string, keyword string, geo string, date string, adjusted_value string")
+    return exports.read_csv_back(spark, path)
