@@ -8,9 +8,11 @@ caller acts on it, except where a job's purpose is to write files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buzzline import exports
-from buzzline.plans import analysis, forum, linking, text, trends
+from buzzline.plans import analysis, forum, linking, text, trends, upserts
+from buzzline.plans.incremental import IncrementalLinker
 from buzzline.session import fresh_dir
 from buzzline.sources.tables import load
 
@@ -280,3 +282,27 @@ def export_adjusted_trends_csv(spark: SparkSession, root: str) -> DataFrame:
     if not written:
         return spark.createDataFrame([], "index string, keyword string, geo string, date string, adjusted_value string")
     return exports.read_csv_back(spark, path)
+
+
+def link_posts_comments_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs table maintained crawl date by crawl date in a fresh state folder.
+
+    Dates are processed in order, four months of crawl dates per increment to catch up on
+    a whole history; each date's rows and each post day's pairs are still kept in their
+    own partitions, so later runs can go one crawl date at a time.
+    """
+    linker = IncrementalLinker(spark, fresh_dir(spark, "link_incremental"))
+    linker.catch_up(_posts(spark, root), _comments(spark, root), dates_per_increment=122)
+    return linker.pairs()
+
+
+def dedupe_latest_posts_table(spark: SparkSession, root: str) -> DataFrame:
+    """Current posts merged, month of crawls by month, into a persistent keyed table."""
+    raw = _posts(spark, root)
+    table = upserts.posts_table(spark, fresh_dir(spark, "posts_table"))
+    months = sorted(
+        r.m for r in raw.select(F.trunc(F.to_date("retrieved_utc"), "month").alias("m")).distinct().collect()
+    )
+    for m in months:
+        upserts.upsert_posts(table, raw.filter(F.trunc(F.to_date("retrieved_utc"), "month") == F.lit(m)))
+    return table.read()

@@ -1,5 +1,6 @@
-"""CSV sinks: a header CSV folder, the portable dialect, and the indexed trend file."""
+"""Sinks: CSV outputs and persistent Parquet tables updated by key or partition."""
 
 from buzzline.sinks.csv import write_csv, write_indexed_csv, write_portable_csv
+from buzzline.sinks.tables import KeyedTable, overwrite_partitions
 
-__all__ = ["write_csv", "write_indexed_csv", "write_portable_csv"]
+__all__ = ["KeyedTable", "overwrite_partitions", "write_csv", "write_indexed_csv", "write_portable_csv"]
