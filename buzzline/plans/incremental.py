@@ -30,6 +30,16 @@ from buzzline.operators.validate import clean_comments, clean_posts
 from buzzline.sinks.tables import overwrite_partitions, path_exists
 
 
+# Schemas of the state tables, so that reads need no inference and work before the
+# first write of a table.
+STATE_SCHEMAS = {
+    "posts": "post_id string, post_title string, post_secs bigint, post_day date, landing string",
+    "comments": "post_id string, comment_body string, comment_secs bigint, comment_day date, landing string",
+    "pairs": "post_id string, post_title string, post_created_utc timestamp, comment_body string,"
+    " comment_created_utc timestamp, post_day date",
+}
+
+
 def crawl_date(col: str = "retrieved_utc") -> F.Column:
     """UTC date of a crawl timestamp."""
     return seconds_to_day(F.unix_seconds(F.col(col)))
@@ -80,46 +90,58 @@ class IncrementalLinker:
         in_range = (F.col("retrieved_utc") >= F.lit(dt.datetime.combine(lo, dt.time(), dt.timezone.utc))) & (
             F.col("retrieved_utc") < F.lit(dt.datetime.combine(hi + dt.timedelta(days=1), dt.time(), dt.timezone.utc))
         )
-        wanted = crawl_date().isin(list(dates))
+        wanted = in_range & crawl_date().isin(list(dates))
+        label = F.date_format(crawl_date(), "yyyy-MM-dd")
+        self.apply(
+            posts_batch.filter(wanted),
+            comments_batch.filter(wanted),
+            label,
+            [d.isoformat() for d in dates],
+        )
+        self._mark_done(list(dates))
 
-        posts = clean_posts(posts_batch.filter(in_range & wanted)).select(
+    def apply(self, posts_raw: DataFrame, comments_raw: DataFrame, label: F.Column, labels: list[str]) -> None:
+        """Store the kept rows of one landing under ``label`` and relink the post days they touch.
+
+        ``label`` names the landing each row belongs to (its crawl date, or a stream's
+        micro-batch); rewriting a landing replaces exactly the rows it stored before.
+        """
+        posts = clean_posts(posts_raw).select(
             F.col("id").alias("post_id"),
             F.col("title").alias("post_title"),
             F.col("created_secs").alias("post_secs"),
             seconds_to_day("created_secs").alias("post_day"),
-            crawl_date().alias("crawl_date"),
+            label.alias("landing"),
         )
-        comments = clean_comments(comments_batch.filter(in_range & wanted)).select(
+        comments = clean_comments(comments_raw).select(
             "post_id",
             F.col("body").alias("comment_body"),
             F.col("created_secs").alias("comment_secs"),
             seconds_to_day("created_secs").alias("comment_day"),
-            crawl_date().alias("crawl_date"),
+            label.alias("landing"),
         )
-        overwrite_partitions(posts, self.posts_path, ["post_day", "crawl_date"])
-        overwrite_partitions(comments, self.comments_path, ["comment_day", "crawl_date"])
+        overwrite_partitions(posts, self.posts_path, ["post_day", "landing"])
+        overwrite_partitions(comments, self.comments_path, ["comment_day", "landing"])
 
-        # Post days this batch can change: its posts' days, and every day a new comment's
-        # window reaches back to. A small set (at most one row per calendar day), so it
-        # is collected and used as a partition filter on the stored rows.
+        # Post days this landing can change: its posts' days, and every day a new
+        # comment's window reaches back to. A small set (at most one row per calendar
+        # day), so it is collected and used as a partition filter on the stored rows.
         reach = F.sequence(seconds_to_day(F.col("comment_secs") - self.window), F.col("comment_day"))
-        new_posts = self.spark.read.parquet(self.posts_path).filter(F.col("crawl_date").isin(list(dates)))
-        new_comments = self.spark.read.parquet(self.comments_path).filter(F.col("crawl_date").isin(list(dates)))
         touched_rows = (
-            new_posts.select("post_day")
-            .unionByName(new_comments.select(F.explode(reach).alias("post_day")))
+            self._stored(self.posts_path, labels)
+            .select("post_day")
+            .unionByName(self._stored(self.comments_path, labels).select(F.explode(reach).alias("post_day")))
             .distinct()
             .collect()
         )
         touched = sorted(r.post_day for r in touched_rows)
         if not touched:
-            self._mark_done(list(dates))
             return
         span = math.ceil(self.window / DAY_SECONDS)
         comment_days = sorted({d + dt.timedelta(days=k) for d in touched for k in range(span + 1)})
 
-        all_posts = self.spark.read.parquet(self.posts_path).filter(F.col("post_day").isin(touched))
-        all_comments = self.spark.read.parquet(self.comments_path).filter(F.col("comment_day").isin(comment_days))
+        all_posts = self._read(self.posts_path).filter(F.col("post_day").isin(touched))
+        all_comments = self._read(self.comments_path).filter(F.col("comment_day").isin(comment_days))
         pairs = link_in_window(
             all_posts.select("post_id", "post_title", "post_secs"),
             all_comments.select("post_id", "comment_body", "comment_secs"),
@@ -133,7 +155,16 @@ class IncrementalLinker:
             F.timestamp_seconds("comment_secs").alias("comment_created_utc"),
         )
         overwrite_partitions(pairs, self.pairs_path, ["post_day"])
-        self._mark_done(list(dates))
+
+    def _read(self, path: str) -> DataFrame:
+        """A state table with its declared schema; empty before its first write."""
+        schema = STATE_SCHEMAS[path.rsplit("/", 1)[-1]]
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _stored(self, path: str, labels: list[str]) -> DataFrame:
+        return self._read(path).filter(F.col("landing").isin(labels))
 
     # ---------------------------------------------------------------- whole runs
 
@@ -157,8 +188,8 @@ class IncrementalLinker:
 
     def pairs(self) -> DataFrame:
         """The pairs table."""
-        return self.spark.read.parquet(self.pairs_path).select(
-            F.col("post_day").cast("date").alias("post_day"),
+        return self._read(self.pairs_path).select(
+            "post_day",
             "post_id",
             "post_title",
             "post_created_utc",
