@@ -69,4 +69,4 @@ def export_adjusted_trends_csv(series: DataFrame, daily: DataFrame, overall: Dat
     indexed = table_index(adjusted, ["keyword", "geo"]).select(
         "index", "keyword", "geo", "date", "adjusted_value"
     )
-    return write_indexed_csv(indexed.orderBy("index"), path, "index")
+    return write_indexed_csv(indexed, path, "index")

@@ -11,7 +11,9 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PORTABLE_OPTIONS = {
     "header": "true",
@@ -44,14 +46,20 @@ def write_portable_csv(df: DataFrame, path: str, single_file: bool = True) -> No
     writer.csv(path)
 
 
-def write_indexed_csv(df: DataFrame, path: str, index_col: str, single_file: bool = True) -> bool:
-    """Write ``df`` in the portable dialect with ``index_col`` renamed to '' and first.
+def write_indexed_csv(df: DataFrame, path: str, index_col: str) -> bool:
+    """Write ``df`` as one portable CSV file ordered by ``index_col``, renamed to '' and first.
 
-    Returns False, writing nothing, when ``df`` has no rows.
+    Returns False, writing nothing, when ``df`` has no rows. The rows are shuffled to a
+    single partition and sorted there, so the plan above stays parallel and the file is
+    in index order.
     """
-    if df.isEmpty():
-        return False
-    rest = [c for c in df.columns if c != index_col]
-    ordered = df.select(df[index_col].alias(""), *rest)
-    write_portable_csv(ordered, path, single_file)
-    return True
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if df.isEmpty():
+            return False
+        rest = [c for c in df.columns if c != index_col]
+        one = df.repartition(1).sortWithinPartitions(index_col)
+        write_portable_csv(one.select(F.col(index_col).alias(""), *rest), path, single_file=False)
+        return True
+    finally:
+        df.unpersist()

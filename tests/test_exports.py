@@ -7,6 +7,8 @@ import glob
 import io
 import os
 
+from pyspark.sql import functions as F
+
 from buzzline import exports
 from buzzline.plans import linking
 from buzzline.sources.tables import FORUM_COMMENTS, FORUM_POSTS, TREND_DAILY, TREND_OVERALL, TREND_SERIES, read_declared
@@ -113,3 +115,15 @@ def test_table_index_is_contiguous_across_series(spark):
     )
     got = sorted((r["keyword"], r["row_index"], r["index"]) for r in exports.table_index(rows, ["keyword", "geo"]).collect())
     assert got == [("a", 0, 0), ("a", 1, 1), ("b", 0, 2), ("b", 1, 3), ("b", 2, 4)]
+
+
+def test_indexed_csv_keeps_index_order_over_many_partitions(spark, tmp_path):
+    from buzzline.sinks import write_indexed_csv
+
+    n = 5000
+    df = spark.range(n).select((F.lit(n - 1) - F.col("id")).alias("index"), F.col("id").alias("v")).repartition(16)
+    path = str(tmp_path / "many")
+    assert write_indexed_csv(df, path, "index")
+    rows = list(csv.reader(io.StringIO(_single_csv(path))))
+    assert rows[0] == ["", "v"]
+    assert [int(r[0]) for r in rows[1:]] == list(range(n))
