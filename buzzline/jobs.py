@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzline import exports
-from buzzline.plans import analysis, forum, linking, text, trends, upserts
+from buzzline.plans import analysis, forum, linking, text, topics, trends, upserts
 from buzzline.plans.incremental import IncrementalLinker
 from buzzline.session import fresh_dir
 from buzzline.sources.tables import load
@@ -306,3 +306,20 @@ def dedupe_latest_posts_table(spark: SparkSession, root: str) -> DataFrame:
     for m in months:
         upserts.upsert_posts(table, raw.filter(F.trunc(F.to_date("retrieved_utc"), "month") == F.lit(m)))
     return table.read()
+
+
+def cluster_post_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Topic cluster of every current post (TF-IDF and k-means)."""
+    return topics.cluster_post_topics(_posts(spark, root))
+
+
+def tag_discussions(spark: SparkSession, root: str) -> DataFrame:
+    """Topic tags on posts and their comment threads."""
+    return topics.tag_discussions(_posts(spark, root), _comments(spark, root))
+
+
+def predict_interest_from_forum_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out accuracy of a linear model of search interest on forum activity."""
+    return analysis.predict_interest_from_forum_activity(
+        _series(spark, root), _posts(spark, root), _comments(spark, root), _daily(spark, root), _overall(spark, root)
+    )

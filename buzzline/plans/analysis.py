@@ -7,10 +7,11 @@ one row per day of the accepted epoch range (about 47,500), so it is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzline.plans import text, trends
+from buzzline.session import shared_dir
 
 # Lags, in days, between forum activity and search interest.
 MIN_LAG = -7
@@ -70,3 +71,96 @@ def keyword_mentions_vs_trend(
         F.coalesce("n_days", F.lit(0)).alias("n_days"),
         "corr",
     )
+
+
+def interest_features(
+    series: DataFrame, posts_raw: DataFrame, comments_raw: DataFrame, daily: DataFrame, overall: DataFrame
+) -> DataFrame:
+    """Per series and day with a value: forum activity features and the interest label.
+
+    Features: comments mentioning the series' keyword that day and over the seven days
+    before, all posts and comments created that day, and the series' mean over the
+    seven days before (its recent level). Label: the per-date value.
+    """
+    from buzzline.plans import forum
+
+    base = text.mention_base(comments_raw)
+    mentions = (
+        text.mentions(base, text.tracked_keywords(series))
+        .groupBy(F.col("keyword").alias("term_key"), F.col("day").alias("date"))
+        .agg(F.count(F.lit(1)).alias("mentions"))
+    )
+    activity = (
+        forum.daily_forum_activity(posts_raw, comments_raw)
+        .groupBy(F.col("day").alias("date"))
+        .agg(F.sum("n_posts").alias("posts"), F.sum("n_comments").alias("comments"))
+    )
+    keys = text.series_keywords(series)
+    y = trends.per_date_values(series, daily, overall).filter(F.col("value").isNotNull()).join(keys, ["keyword", "geo"])
+    rows = (
+        y.join(mentions, ["term_key", "date"], "left")
+        .join(F.broadcast(activity), "date", "left")
+        .fillna(0, ["mentions", "posts", "comments"])
+        .withColumn("_d", F.unix_date("date"))
+    )
+    before = Window.partitionBy("keyword", "geo").orderBy("_d").rangeBetween(-7, -1)
+    return rows.select(
+        "keyword",
+        "geo",
+        "date",
+        F.col("value").alias("label"),
+        F.col("mentions").cast("double").alias("mentions"),
+        F.sum("mentions").over(before).cast("double").alias("mentions_7d"),
+        F.col("posts").cast("double").alias("posts"),
+        F.col("comments").cast("double").alias("comments"),
+        F.avg("value").over(before).alias("recent_level"),
+    ).fillna(0.0, ["mentions_7d"]).filter(F.col("recent_level").isNotNull())
+
+
+def predict_interest_from_forum_activity(
+    series: DataFrame,
+    posts_raw: DataFrame,
+    comments_raw: DataFrame,
+    daily: DataFrame,
+    overall: DataFrame,
+    test_share: float = 0.2,
+) -> DataFrame:
+    """Fit a linear model of daily interest on forum activity and score it on later days.
+
+    Days are split in time: the last ``test_share`` of the days form the held-out set.
+    One row per split ('train', 'test') with n_rows, rmse, mae and r2 of the model, and
+    baseline_rmse of predicting each series' recent level.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    feats = interest_features(series, posts_raw, comments_raw, daily, overall)
+    # The features feed three actions (the split point, the fit, the scores); a reliable
+    # checkpoint in the shared folder cuts their lineage once.
+    shared_dir(feats.sparkSession)
+    feats = feats.checkpoint(eager=True)
+    cutoff_row = feats.agg(F.percentile_approx(F.unix_date("date"), 1.0 - test_share, 10000).alias("c")).first()
+    if cutoff_row is None or cutoff_row.c is None:
+        return feats.sparkSession.createDataFrame(
+            [], "split string, n_rows bigint, rmse double, mae double, r2 double, baseline_rmse double"
+        )
+    split = F.when(F.unix_date("date") <= F.lit(cutoff_row.c), "train").otherwise("test")
+    data = VectorAssembler(
+        inputCols=["mentions", "mentions_7d", "posts", "comments", "recent_level"], outputCol="features"
+    ).transform(feats.withColumn("split", split))
+    model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01).fit(
+        data.filter(F.col("split") == "train")
+    )
+    scored = model.transform(data)
+    err = F.col("prediction") - F.col("label")
+    base_err = F.col("recent_level") - F.col("label")
+    stats = scored.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sum(err * err).alias("_sse"),
+        F.var_pop("label").alias("_var"),
+        F.sqrt(F.avg(base_err * base_err)).alias("baseline_rmse"),
+    )
+    r2 = F.when(F.col("_var") > 0, 1 - F.col("_sse") / (F.col("_var") * F.col("n_rows")))
+    return stats.select("split", "n_rows", "rmse", "mae", r2.alias("r2"), "baseline_rmse")
