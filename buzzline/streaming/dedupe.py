@@ -1,50 +1,44 @@
-"""First-arrival dedupe of a crawl stream with per-id streaming state.
+"""First-arrival dedupe of a crawl stream, one micro-batch at a time.
 
-``applyInPandasWithState`` keeps one flag per id in the checkpointed state store. When
-an id first shows up, the micro-batch's rows of that id are ordered (earliest retrieval
-first, then the tie-break columns) and the first is emitted; later rows of the id, even
-weeks later, find the flag and emit nothing. State is per id, so it spreads over the
-state store partitions like any keyed aggregate.
+Within a micro-batch each id's first row is chosen with a grouped ``min`` over a struct
+(aggregated map-side, so an id with a huge number of rows never lands whole in one
+task). Ids already emitted are remembered in a keyed table of first arrivals tagged
+with the batch that emitted them; a batch emits only ids not seen in an earlier batch,
+so a replayed batch emits exactly what it emitted before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
 
-STATE_SCHEMA = StructType([StructField("seen", BooleanType())])
+from buzzline.operators.crawls import pick_first
+from buzzline.sinks.tables import KeyedTable
 
 
-def _first_row(pdf: pd.DataFrame, order: Sequence[str]) -> pd.DataFrame:
-    ordered = pdf.sort_values(list(order), na_position="first", kind="mergesort")
-    return ordered.head(1)
+def first_in_batch(batch: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Each key's first row of the batch by ``order`` (ascending, NULLs first)."""
+    return pick_first(batch.filter(F.col(key).isNotNull()), [key], [F.col(c) for c in order], batch.columns)
 
 
-def first_arrivals(
-    stream: DataFrame,
-    key: str,
-    order: Sequence[str],
+def new_first_arrivals(
+    seen: KeyedTable, batch: DataFrame, batch_id: int, key: str, order: Sequence[str]
 ) -> DataFrame:
-    """Emit, once per ``key``, its first row by ``order`` (ascending, NULLs first)."""
-    schema = stream.schema
-    names = [f.name for f in schema.fields]
-
-    def emit_first(key_value, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        state.update((True,))
-        yield _first_row(pdf, order)[names]
-
-    return stream.filter(F.col(key).isNotNull()).groupBy(key).applyInPandasWithState(
-        emit_first, schema, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    """Rows of ids first seen in this batch, and record them in ``seen``.
+
+    ``seen`` keeps, per id, the batch that first emitted it (the earliest one wins in a
+    merge). Returns a DataFrame read back from ``seen``, so callers can write it more
+    than once without recomputing the batch.
+    """
+    firsts = first_in_batch(batch, key, order).withColumn("first_batch", F.lit(batch_id).cast("bigint"))
+    if seen.exists():
+        earlier = seen.read().filter(F.col("first_batch") < batch_id).select(key)
+        firsts = firsts.join(earlier, key, "left_anti")
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return pick_first(rows, [key], [F.col("first_batch")], rows.columns)
+
+    seen.merge(firsts, earliest)
+    return seen.read().filter(F.col("first_batch") == batch_id).drop("first_batch")
