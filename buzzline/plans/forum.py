@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buzzline.functions import epoch_seconds, post_link, seconds_to_day, seconds_to_month
-from buzzline.operators.crawls import current_comments, current_posts, earliest_first, latest_first, pick_first
+from buzzline.functions import seconds_to_day, seconds_to_month
+from buzzline.operators.crawls import current_comments, current_posts, latest_first, pick_first
 from buzzline.operators.linking import DAY_SECONDS, match_in_window
 from buzzline.operators.validate import clean_comments, clean_posts, quarantine, timed_rows
 
