@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Text made of ASCII characters only.
+ASCII_PATTERN = r"^[\x00-\x7F]*$"
 # A term: a maximal run of Unicode letters or numbers.
 TERM_PATTERN = r"[\p{L}\p{N}]+"
 
@@ -23,12 +25,19 @@ def _nfc_lower(text: pd.Series) -> pd.Series:
 
 @functools.cache
 def _nfc_lower_udf():
-    return F.pandas_udf(_nfc_lower, "string")
+    # Marked non-deterministic only so that the optimizer never copies the call into
+    # several consumers of its result, which would run the Python step more than once.
+    return F.pandas_udf(_nfc_lower, "string").asNondeterministic()
 
 
 def nfc_lower(text: Column) -> Column:
-    """NFC-normalised, lower-cased text (NULL stays NULL)."""
-    return _nfc_lower_udf()(text)
+    """NFC-normalised, lower-cased text (NULL stays NULL).
+
+    ASCII text is already in NFC form and lower-cases the same in the JVM, so only
+    non-ASCII text is sent to Python; the rest stays in generated code.
+    """
+    ascii_only = text.rlike(ASCII_PATTERN)
+    return F.when(ascii_only, F.lower(text)).otherwise(_nfc_lower_udf()(F.when(~ascii_only, text)))
 
 
 def terms(text: Column | str) -> Column:
