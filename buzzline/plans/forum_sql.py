@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the forum reports return.
+"""Expected-result SQL (DuckDB dialect) stating what the forum reports return.
 
 Each constant is a complete query over views named after the landing tables. The tests
 run it beside the Spark job and compare rows.

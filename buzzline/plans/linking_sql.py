@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the linking queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the linking queries return.
 
 Each constant is a complete query over views named after the landing tables
 (forum_posts, forum_comments). The tests run it beside the Spark job and compare rows.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the term statistics of comments."""
+"""Expected-result SQL (DuckDB dialect) for the term statistics of comments."""
 
 from buzzline.plans.forum_sql import CURRENT_COMMENTS, _epoch, _day, _month
 

@@ -1,4 +1,4 @@
-"""Forum reports against their reference SQL, on the regular and the odd tables."""
+"""Forum reports against their expected-result SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_expected_sql(spark, data_root, folder, job, sql):
     root = f"{data_root}/{folder}"
     assert_same_rows(job(spark, root), root, sql)
 

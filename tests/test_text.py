@@ -1,4 +1,4 @@
-"""Term statistics against reference SQL and a brute-force mention count."""
+"""Term statistics against expected-result SQL and a brute-force mention count."""
 
 from __future__ import annotations
 
@@ -81,7 +81,7 @@ def test_keyword_mentions_daily_matches_brute_force(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_top_terms_monthly_matches_reference_sql(spark, data_root, folder):
+def test_top_terms_monthly_matches_expected_sql(spark, data_root, folder):
     root = f"{data_root}/{folder}"
     assert_same_rows(jobs.top_terms_monthly(spark, root), root, text_sql.TOP_TERMS_MONTHLY)
 
