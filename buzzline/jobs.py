@@ -323,3 +323,8 @@ def predict_interest_from_forum_activity(spark: SparkSession, root: str) -> Data
     return analysis.predict_interest_from_forum_activity(
         _series(spark, root), _posts(spark, root), _comments(spark, root), _daily(spark, root), _overall(spark, root)
     )
+
+
+def series_fetch_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Usable, empty and failed extracts per requested series."""
+    return trends.series_fetch_coverage(_series(spark, root), _daily(spark, root), _overall(spark, root))

@@ -381,3 +381,36 @@ def trend_geo_rank(series: DataFrame, daily: DataFrame, overall: DataFrame) -> D
     return per_geo.select(
         "keyword", "year", F.row_number().over(w).alias("rank"), "geo", "mean_value", "n_days"
     )
+
+
+def series_fetch_coverage(series: DataFrame, daily: DataFrame, overall: DataFrame) -> DataFrame:
+    """Per requested series: how many of its month extracts are usable, empty or failed.
+
+    Columns: series_id, keyword, geo, n_windows, n_ok, n_no_data, n_error, coverage
+    (share of windows usable, NULL without windows), overall_status (status of the coarse
+    extract, NULL when the request yields no windows).
+    """
+    status = trend_window_status(series, daily, overall)
+    d = status.filter(F.col("kind") == "daily").groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("n_windows"),
+        F.count_if(F.col("status") == "ok").alias("n_ok"),
+        F.count_if(F.col("status") == "no_data").alias("n_no_data"),
+        F.count_if(F.col("status") == "error").alias("n_error"),
+    )
+    o = status.filter(F.col("kind") == "overall").select("series_id", F.col("status").alias("overall_status"))
+    return (
+        series.select("series_id", "keyword", "geo")
+        .join(d, "series_id", "left")
+        .join(o, "series_id", "left")
+        .select(
+            "series_id",
+            "keyword",
+            "geo",
+            F.coalesce("n_windows", F.lit(0)).alias("n_windows"),
+            F.coalesce("n_ok", F.lit(0)).alias("n_ok"),
+            F.coalesce("n_no_data", F.lit(0)).alias("n_no_data"),
+            F.coalesce("n_error", F.lit(0)).alias("n_error"),
+            F.try_divide(F.col("n_ok").cast("double"), F.col("n_windows")).alias("coverage"),
+            "overall_status",
+        )
+    )

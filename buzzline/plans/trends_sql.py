@@ -217,3 +217,16 @@ SELECT keyword, year,
        geo, mean_value, n_days
 FROM g
 """
+
+SERIES_FETCH_COVERAGE = f"""
+WITH st AS ({TREND_WINDOW_STATUS}),
+d AS (SELECT series_id, count(*) AS n_windows, count(*) FILTER (WHERE status = 'ok') AS n_ok,
+             count(*) FILTER (WHERE status = 'no_data') AS n_no_data,
+             count(*) FILTER (WHERE status = 'error') AS n_error
+      FROM st WHERE kind = 'daily' GROUP BY 1),
+o AS (SELECT series_id, status AS overall_status FROM st WHERE kind = 'overall')
+SELECT s.series_id, s.keyword, s.geo, coalesce(d.n_windows, 0) AS n_windows, coalesce(d.n_ok, 0) AS n_ok,
+       coalesce(d.n_no_data, 0) AS n_no_data, coalesce(d.n_error, 0) AS n_error,
+       d.n_ok / d.n_windows AS coverage, o.overall_status
+FROM trend_series s LEFT JOIN d USING (series_id) LEFT JOIN o USING (series_id)
+"""

@@ -24,6 +24,7 @@ CASES = [
     (jobs.trend_volatility_monthly, trends_sql.TREND_VOLATILITY_MONTHLY),
     (jobs.trend_spikes, trends_sql.TREND_SPIKES),
     (jobs.trend_geo_rank, trends_sql.TREND_GEO_RANK),
+    (jobs.series_fetch_coverage, trends_sql.SERIES_FETCH_COVERAGE),
 ]
 
 
