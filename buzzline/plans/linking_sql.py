@@ -73,3 +73,9 @@ SELECT CAST(floor((comment_s - post_s) / 3600) AS INTEGER) AS hours_after, count
 FROM pairs WHERE comment_s IS NOT NULL
 GROUP BY 1
 """
+
+LINK_POSTS_COMMENTS_INCREMENTAL = _pairs(86400) + """
+SELECT DATE '1970-01-01' + CAST(floor(post_s / 86400) AS INTEGER) AS post_day, post_id, post_title,
+       to_timestamp(post_s) AS post_created_utc, comment_body, to_timestamp(comment_s) AS comment_created_utc
+FROM pairs
+"""

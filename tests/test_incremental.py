@@ -92,3 +92,12 @@ def test_post_upserts_in_any_order_equal_the_merge(spark, tmp_path, odd):
         upserts.upsert_posts(table, part)
     got = [tuple(r) for r in table.read().select(*forum.DEDUPED_POST_COLUMNS).collect()]
     assert same_rows(got, want) is None
+
+
+def test_whole_history_job_matches_expected_sql(spark, data_root):
+    from buzzline import jobs
+    from buzzline.plans import linking_sql
+    from tests.compare import assert_same_rows
+
+    root = f"{data_root}/sf0.001"
+    assert_same_rows(jobs.link_posts_comments_incremental(spark, root), root, linking_sql.LINK_POSTS_COMMENTS_INCREMENTAL)
