@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzline import exports
+from buzzline.functions import seconds_to_month
 from buzzline.plans import analysis, forum, linking, text, topics, trends, upserts
 from buzzline.plans.incremental import IncrementalLinker
 from buzzline.session import fresh_dir
@@ -300,11 +301,10 @@ def dedupe_latest_posts_table(spark: SparkSession, root: str) -> DataFrame:
     """Current posts merged, month of crawls by month, into a persistent keyed table."""
     raw = _posts(spark, root)
     table = upserts.posts_table(spark, fresh_dir(spark, "posts_table"))
-    months = sorted(
-        r.m for r in raw.select(F.trunc(F.to_date("retrieved_utc"), "month").alias("m")).distinct().collect()
-    )
+    month = seconds_to_month(F.unix_seconds("retrieved_utc"))
+    months = sorted(r.m for r in raw.select(month.alias("m")).distinct().collect())
     for m in months:
-        upserts.upsert_posts(table, raw.filter(F.trunc(F.to_date("retrieved_utc"), "month") == F.lit(m)))
+        upserts.upsert_posts(table, raw.filter(month == F.lit(m)))
     return table.read()
 
 
