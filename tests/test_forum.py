@@ -89,3 +89,20 @@ def test_latency_quantiles_within_rank_error(spark, data_root, folder):
             hi = n - next(i for i, d in enumerate(reversed(delays)) if d == value)
             slack = max(0.01 * n, 0)
             assert lo - slack <= target <= hi + slack, (community, p, value)
+
+
+def test_clean_tables_and_quarantine_account_for_every_row(spark, odd, tmp_path):
+    from buzzline.plans import forum
+    from buzzline.sources.tables import load
+
+    posts = load(spark, odd, "forum_posts")
+    comments = load(spark, odd, "forum_comments")
+    out = forum.land_clean_tables(posts, comments, str(tmp_path / "clean"))
+    clean_posts = spark.read.parquet(out["clean_posts"]).count()
+    clean_comments = spark.read.parquet(out["clean_comments"]).count()
+    q = spark.read.parquet(out["quarantine"])
+    assert clean_posts + q.filter("source = 'post'").count() == posts.count()
+    assert clean_comments + q.filter("source = 'comment'").count() == comments.count()
+    assert {r.reason for r in q.select("reason").distinct().collect()} <= {
+        "bad_created_utc", "no_selftext", "no_permalink", "no_body"
+    }
