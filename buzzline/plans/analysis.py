@@ -7,10 +7,12 @@ one row per day of the accepted epoch range (about 47,500), so it is broadcast.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buzzline.plans import text, trends
+from buzzline.plans import forum, text, trends
 from buzzline.session import shared_dir
 
 # Lags, in days, between forum activity and search interest.
@@ -82,8 +84,6 @@ def interest_features(
     before, all posts and comments created that day, and the series' mean over the
     seven days before (its recent level). Label: the per-date value.
     """
-    from buzzline.plans import forum
-
     base = text.mention_base(comments_raw)
     mentions = (
         text.mentions(base, text.tracked_keywords(series))
@@ -131,9 +131,6 @@ def predict_interest_from_forum_activity(
     One row per split ('train', 'test') with n_rows, rmse, mae and r2 of the model, and
     baseline_rmse of predicting each series' recent level.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-
     feats = interest_features(series, posts_raw, comments_raw, daily, overall)
     # The features feed three actions (the split point, the fit, the scores); a reliable
     # checkpoint in the shared folder cuts their lineage once.
