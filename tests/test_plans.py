@@ -54,3 +54,37 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert same_rows(ny, utc) is None
+
+
+def test_hot_thread_partition_is_split_at_run_time(spark):
+    from pyspark.sql import functions as F
+
+    from buzzline.operators.linking import match_in_window
+
+    # Made-up thread sizes: post 0 holds a third of all comments.
+    n = 60000
+    posts = spark.range(200).select(
+        F.col("id").cast("string").alias("post_id"), F.lit(0).cast("bigint").alias("post_secs")
+    )
+    comments = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("0")).otherwise((F.col("id") % 200).cast("string")).alias("post_id"),
+        (F.col("id") % 86400).alias("comment_secs"),
+        F.concat(F.lit("body "), F.col("id").cast("string")).alias("comment_body"),
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = match_in_window(posts, comments, 86400)
+        assert len(joined.collect()) == n
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
