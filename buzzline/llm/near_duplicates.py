@@ -198,9 +198,10 @@ def exact_links(texts: list[str]) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     text, column = text[order], column[order]
     overlap = np.zeros((len(texts), len(texts)), dtype=np.float32)
-    for first in range(0, int(shared.sum()), 4096):
+    n_shared = int(shared.sum())
+    for first in range(0, n_shared, 4096):
         here = slice(*np.searchsorted(column, [first, first + 4096]))
-        has = np.zeros((len(texts), 4096), dtype=np.float32)
+        has = np.zeros((len(texts), min(4096, n_shared - first)), dtype=np.float32)
         has[text[here], column[here] - first] = 1
         overlap += has @ has.T
     overlap = overlap.astype(np.int64)
@@ -214,6 +215,13 @@ def exact_links(texts: list[str]) -> np.ndarray:
         label = nearest
 
 
+def _star(ids: list[int], texts: list[str]) -> list[tuple[int, int]]:
+    """Each id with the first that it is linked with, but for those that are the first."""
+    if len(ids) < 2:
+        return []
+    return [(ids[i], ids[first]) for i, first in enumerate(exact_links(texts)) if i != first]
+
+
 def _verified(documents: DataFrame, candidates: DataFrame, sizes: DataFrame) -> DataFrame:
     """Exact links between the classes of each candidate group."""
     by_size = Window.partitionBy("component").orderBy("n", "node")
@@ -234,26 +242,22 @@ def _verified(documents: DataFrame, candidates: DataFrame, sizes: DataFrame) ->
     likely = documents.select("doc_id", "text").filter(may_contain(known, F.xxhash64("doc_id"), FILTER_BITS))
     texts = likely.join(members, F.col("doc_id") == F.col("node")).select("doc_id", "text", "component", "part")
     sides = pairs.select("*", F.explode(F.array_distinct(F.array("one", "two"))).alias("part"))
-    units = texts.join(sides, ["component", "part"]).withColumn("unit", F.struct("component", "one", "two"))
+    units = texts.join(sides, ["component", "part"])
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept: list[pd.DataFrame] = []
-
-        def links(rows: pd.DataFrame) -> pd.DataFrame:
-            ids = rows["doc_id"].to_numpy()
-            first = exact_links(rows["text"].tolist())
-            own = first != np.arange(len(ids))
-            return pd.DataFrame({"a": ids[own], "b": ids[first[own]]})
-
+        """Links within each unit; its rows come one after the other, perhaps in several frames."""
+        key, ids, texts = None, [], []
         for frame in frames:
-            for _, rows in frame.groupby(["component", "one", "two"], sort=False):
-                key = tuple(rows[["component", "one", "two"]].iloc[0])
-                if kept and tuple(kept[0][["component", "one", "two"]].iloc[0]) != key:
-                    yield links(pd.concat(kept))
-                    kept = []
-                kept.append(rows)
-        if kept:
-            yield links(pd.concat(kept))
+            links = []
+            columns = (frame[c].tolist() for c in ("component", "one", "two", "doc_id", "text"))
+            for *unit, doc_id, text in zip(*columns):
+                if unit != key:
+                    links += _star(ids, texts)
+                    key, ids, texts = unit, [], []
+                ids.append(doc_id)
+                texts.append(text)
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        yield pd.DataFrame(_star(ids, texts), columns=["a", "b"], dtype="int64")
 
     keys = ["component", "one", "two"]
     dealt = units.select("doc_id", "text", *keys).repartition(*keys).sortWithinPartitions(*keys)
