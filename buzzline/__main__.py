@@ -6,7 +6,8 @@
 
 ``link`` writes ``DIR/pairs_spark`` (Spark CSV folder), ``DIR/pairs_portable`` (one
 portable CSV) and prints a 20-row preview. ``trends`` writes the indexed adjusted-trend
-CSV (nothing when there are no rows) and prints the status of every requested extract.
+CSV (nothing when there are no rows), and the status of every requested extract as a table
+``FILE_DIR_status``, whose counts it prints.
 """
 
 from __future__ import annotations
@@ -45,9 +46,10 @@ def _trends(args) -> None:
     else:
         daily = read_table(spark, args.daily, TREND_DAILY, args.format)
         overall = read_table(spark, args.overall, TREND_OVERALL, args.format)
-    trends.trend_window_status(series, daily, overall).orderBy("series_id", "kind", "timeframe").show(
-        1000, truncate=False
-    )
+    status = f"{args.out.rstrip('/')}_status"
+    trends.trend_window_status(series, daily, overall).write.mode("overwrite").parquet(status)
+    spark.read.parquet(status).groupBy("kind", "status").count().orderBy("kind", "status").show()
+    print(f"status of every requested extract written to {status}")
     written = exports.export_adjusted_trends_csv(series, daily, overall, args.out)
     print(f"adjusted trends written to {args.out}" if written else "no adjusted rows; nothing written")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from buzzline import exports
 from buzzline.functions import seconds_to_month
-from buzzline.plans import analysis, forum, linking, text, topics, trends, upserts
+from buzzline.plans import analysis, forum, linking, market, text, topics, trends
 from buzzline.plans.incremental import IncrementalLinker
 from buzzline.session import fresh_dir
 from buzzline.sources.tables import load
@@ -297,17 +297,6 @@ def link_posts_comments_incremental(spark: SparkSession, root: str) -> DataFrame
     return linker.pairs()
 
 
-def dedupe_latest_posts_table(spark: SparkSession, root: str) -> DataFrame:
-    """Current posts merged, month of crawls by month, into a persistent keyed table."""
-    raw = _posts(spark, root)
-    table = upserts.posts_table(spark, fresh_dir(spark, "posts_table"))
-    month = seconds_to_month(F.unix_seconds("retrieved_utc"))
-    months = sorted(r.m for r in raw.select(month.alias("m")).distinct().collect())
-    for m in months:
-        upserts.upsert_posts(table, raw.filter(month == F.lit(m)))
-    return table.read()
-
-
 def cluster_post_topics(spark: SparkSession, root: str) -> DataFrame:
     """Topic cluster of every current post (TF-IDF and k-means)."""
     return topics.cluster_post_topics(_posts(spark, root))
@@ -328,3 +317,22 @@ def predict_interest_from_forum_activity(spark: SparkSession, root: str) -> Data
 def series_fetch_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Usable, empty and failed extracts per requested series."""
     return trends.series_fetch_coverage(_series(spark, root), _daily(spark, root), _overall(spark, root))
+
+
+def market_volatility_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily volatility of every traded asset, from its hourly prices."""
+    return market.volatility_daily(load(spark, root, "market_prices"))
+
+
+def community_keywords_vs_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of each community's mentions of a keyword with its search interest."""
+    return analysis.community_keywords_vs_trend(
+        _series(spark, root), _comments(spark, root), _daily(spark, root), _overall(spark, root)
+    )
+
+
+def subtrends_vs_market_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of each community's mentions of a keyword with market volatility, per lag."""
+    return analysis.subtrends_vs_market_volatility(
+        _series(spark, root), _comments(spark, root), load(spark, root, "market_prices")
+    )

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from buzzline.plans import forum, text, trends
+from buzzline.plans import forum, market, text, trends
 from buzzline.session import shared_dir
 
 # Lags, in days, between forum activity and search interest.
@@ -28,10 +28,8 @@ def day_range(days: DataFrame, col: str = "day") -> DataFrame:
 
 def pearson(x: str, y: str) -> Column:
     """Pearson correlation, NULL for fewer than three pairs or a constant side."""
-    n = F.count(F.lit(1))
-    return F.when(
-        (n >= 3) & (F.var_pop(x) > 0) & (F.var_pop(y) > 0), F.corr(x, y)
-    )
+    varies = (F.count(F.lit(1)) >= 3) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
 
 def keyword_mentions_vs_trend(
@@ -75,6 +73,94 @@ def keyword_mentions_vs_trend(
     )
 
 
+def _community_mentions(base: DataFrame, series: DataFrame) -> DataFrame:
+    """Comments of a community that mention a keyword, per day with any: community, term_key, d, x."""
+    named = base.withColumn("id", F.struct("id", "community"))
+    return (
+        text.mentions(named, text.tracked_keywords(series))
+        .groupBy(F.col("id.community").alias("community"), F.col("keyword").alias("term_key"), F.col("day").alias("d"))
+        .agg(F.count(F.lit(1)).cast("double").alias("x"))
+    )
+
+
+def _sparse_pearson(x: DataFrame, y: DataFrame, pairs: DataFrame, of_x: list[str], of_y: list[str]) -> DataFrame:
+    """``pairs`` with ``n_days`` and ``corr``, the correlation over all days ``d`` of its ``y``.
+
+    Days without a row in ``x`` count as 0 there. They add nothing to the sums over x, so no row
+    is made for them; ``x`` and ``y`` share those columns of ``pairs`` that they both have.
+    """
+    about = y.groupBy(*of_y).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.avg("y").alias("mean_y"),
+        F.stddev_pop("y").alias("sd_y"),
+        (F.min("y") < F.max("y")).alias("y_varies"),
+    )
+    centred = y.join(about, of_y).select(*of_y, "d", (F.col("y") - F.col("mean_y")).alias("from_mean"))
+    both = [c for c in of_x if c in of_y]
+    sums = x.join(centred, [*both, "d"]).groupBy(*of_x, *[c for c in of_y if c not in both]).agg(
+        F.count(F.lit(1)).alias("n_x"),
+        F.sum("x").alias("sum_x"),
+        F.sum(F.col("x") * F.col("x")).alias("sum_xx"),
+        F.sum(F.col("x") * F.col("from_mean")).alias("sum_xy"),
+        (F.min("x") < F.max("x")).alias("x_varies"),
+    )
+    n = F.col("n_days")
+    varies = F.col("y_varies") & (F.col("x_varies") | (F.col("n_x") < n)) & (n >= 3)
+    sd_x = F.sqrt(F.col("sum_xx") / n - (F.col("sum_x") / n) * (F.col("sum_x") / n))
+    found = pairs.join(about, of_y, "left").join(sums, [*of_x, *[c for c in of_y if c not in both]], "left")
+    return found.select(
+        *pairs.columns,
+        F.coalesce("n_days", F.lit(0)).alias("n_days"),
+        F.when(varies, F.try_divide(F.col("sum_xy") / n, sd_x * F.col("sd_y"))).alias("corr"),
+    )
+
+
+def community_keywords_vs_trend(
+    series: DataFrame, comments_raw: DataFrame, daily: DataFrame, overall: DataFrame
+) -> DataFrame:
+    """Correlation of a community's daily mentions of a keyword with its search interest.
+
+    One row per community and series whose keyword the community mentions at all:
+    community, keyword, geo, n_comments, n_days, corr.
+    """
+    base = text.mention_base(comments_raw)
+    x = _community_mentions(base, series)
+    keys = text.series_keywords(series)
+    y = (
+        trends.per_date_values(series, daily, overall)
+        .filter(F.col("value").isNotNull())
+        .join(keys, ["keyword", "geo"])
+        .select("keyword", "geo", "term_key", F.col("date").alias("d"), F.col("value").cast("double").alias("y"))
+        .join(day_range(base), "d")
+    )
+    pairs = x.groupBy("community", "term_key").agg(F.sum("x").cast("bigint").alias("n_comments")).join(keys, "term_key")
+    found = _sparse_pearson(x, y, pairs, ["community", "term_key"], ["keyword", "geo", "term_key"])
+    return found.select("community", "keyword", "geo", "n_comments", "n_days", "corr")
+
+
+def subtrends_vs_market_volatility(series: DataFrame, comments_raw: DataFrame, prices: DataFrame) -> DataFrame:
+    """Correlation of a community's daily mentions of a keyword with market volatility, per lag.
+
+    The market's volatility is the mean over its assets. With a positive lag the forum comes
+    first. One row per lag, community and keyword that it mentions: community, keyword,
+    lag_days, n_days, corr.
+    """
+    base = text.mention_base(comments_raw)
+    x = _community_mentions(base, series)
+    lags = F.explode(F.sequence(F.lit(MIN_LAG), F.lit(MAX_LAG))).alias("lag_days")
+    y = (
+        market.volatility_daily(prices)
+        .groupBy("day")
+        .agg(F.avg("volatility").alias("y"))
+        .select("day", "y", lags)
+        .select("lag_days", "y", F.date_sub("day", F.col("lag_days")).alias("d"))
+        .join(day_range(base), "d")
+    )
+    pairs = x.select("community", "term_key").distinct().select("community", "term_key", lags)
+    found = _sparse_pearson(x, y, pairs, ["community", "term_key"], ["lag_days"])
+    return found.select("community", F.col("term_key").alias("keyword"), "lag_days", "n_days", "corr")
+
+
 def interest_features(
     series: DataFrame, posts_raw: DataFrame, comments_raw: DataFrame, daily: DataFrame, overall: DataFrame
 ) -> DataFrame:

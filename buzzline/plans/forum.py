@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from buzzline.functions import seconds_to_day, seconds_to_month
 from buzzline.operators.crawls import current_comments, current_posts, latest_first, pick_first
-from buzzline.operators.linking import DAY_SECONDS, match_in_window
+from buzzline.operators.linking import DAY_SECONDS, match_in_window, moments
 from buzzline.operators.validate import clean_comments, clean_posts, quarantine, timed_rows
 
 # Placeholders a forum writes in place of text taken down by moderators or by the author.
@@ -291,9 +291,9 @@ def kept_comments_per_id(comments_raw: DataFrame) -> DataFrame:
 
 def _counts_24h(posts_raw: DataFrame, comments_raw: DataFrame) -> DataFrame:
     posts = kept_posts_per_id(posts_raw)
-    comments = kept_comments_per_id(comments_raw).select("post_id", "comment_id", "comment_secs")
+    comments = moments(kept_comments_per_id(comments_raw).filter(F.col("post_id") != ""))
     matched = match_in_window(posts.select("post_id", "post_secs"), comments, DAY_SECONDS)
-    counts = matched.groupBy("post_id").agg(F.count(F.lit(1)).alias("n_comments"))
+    counts = matched.groupBy("post_id").agg(F.sum("n").alias("n_comments"))
     return posts.join(counts, "post_id", "left").select(
         "post_id", "community", "post_secs", F.coalesce("n_comments", F.lit(0)).alias("n_comments")
     )
@@ -349,15 +349,13 @@ def thread_activity_spans(posts_raw: DataFrame, comments_raw: DataFrame) -> Data
     """Each thread's whole comment life: count, first and last time, and first-day count."""
     comments = _clean_comments_per_id(comments_raw).filter(F.col("post_id") != "")
     posts = kept_posts_per_id(posts_raw).select("post_id", "post_secs")
-    joined = comments.join(posts, "post_id", "left")
-    in_window = (F.col("created_secs") >= F.col("post_secs")) & (
-        F.col("created_secs") <= F.col("post_secs") + DAY_SECONDS
-    )
+    joined = moments(comments.withColumnRenamed("created_secs", "comment_secs")).join(posts, "post_id", "left")
+    in_window = F.col("comment_secs").between(F.col("post_secs"), F.col("post_secs") + DAY_SECONDS)
     return joined.groupBy("post_id").agg(
-        F.count(F.lit(1)).alias("n_comments"),
-        F.timestamp_seconds(F.min("created_secs")).alias("first_comment_utc"),
-        F.timestamp_seconds(F.max("created_secs")).alias("last_comment_utc"),
-        F.when(F.max("post_secs").isNotNull(), F.count_if(in_window)).alias("n_within_24h"),
+        F.sum("n").alias("n_comments"),
+        F.timestamp_seconds(F.min("comment_secs")).alias("first_comment_utc"),
+        F.timestamp_seconds(F.max("comment_secs")).alias("last_comment_utc"),
+        F.when(F.max("post_secs").isNotNull(), F.sum(F.when(in_window, F.col("n")).otherwise(0))).alias("n_within_24h"),
     )
 
 

@@ -6,8 +6,7 @@ series' keyword, so case, accents in composed or decomposed form, and spacing do
 matter; it is written as its terms joined by one space.
 
 Mentions are found without comparing every comment with every keyword: the comment's
-terms are exploded with their positions and joined to the keywords' terms (a broadcast
-hash join when the keyword table is small enough, checked at run time), so only hits
+terms are exploded with their positions and joined to the keywords' terms, so only hits
 move on. A keyword occurrence is a start position where all its terms line up; the
 non-overlapping count per comment is taken greedily from the left.
 """
@@ -23,9 +22,6 @@ from buzzline.operators.crawls import current_comments
 from buzzline.operators.validate import timed_rows
 from buzzline.plans.forum import DELETED_TEXT, REMOVED_TEXT, MERGED_COMMENT_COLUMNS
 
-# Largest keyword-term table that is broadcast to every task; beyond it the join shuffles.
-MAX_BROADCAST_KEYWORD_TERMS = 200_000
-
 
 def current_timed_comments(comments_raw: DataFrame) -> DataFrame:
     """Current row per comment id whose creation time parses, with ``created_secs``."""
@@ -46,13 +42,11 @@ def series_keywords(series: DataFrame) -> DataFrame:
 
 
 def _keyword_positions(keywords: DataFrame) -> DataFrame:
-    kp = keywords.select(
+    return keywords.select(
         F.col("keyword").alias("kw"),
         F.size("kterms").alias("klen"),
         F.posexplode("kterms").alias("kpos", "kterm"),
     )
-    n = kp.count()
-    return F.broadcast(kp) if n <= MAX_BROADCAST_KEYWORD_TERMS else kp
 
 
 def mentions(comments: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -82,9 +76,9 @@ def mentions(comments: DataFrame, keywords: DataFrame) -> DataFrame:
 
 
 def mention_base(comments_raw: DataFrame) -> DataFrame:
-    """Comments that keyword mentions are counted over: id, day, terms."""
+    """Comments that keyword mentions are counted over: id, community, day, terms."""
     c = current_timed_comments(comments_raw).filter(F.col("body").isNotNull())
-    return c.select("id", seconds_to_day("created_secs").alias("day"), terms("body").alias("terms"))
+    return c.select("id", "community", seconds_to_day("created_secs").alias("day"), terms("body").alias("terms"))
 
 
 def keyword_mentions_daily(series: DataFrame, comments_raw: DataFrame) -> DataFrame:
@@ -95,30 +89,30 @@ def keyword_mentions_daily(series: DataFrame, comments_raw: DataFrame) -> DataFr
     )
 
 
-def _term_rows(comments_raw: DataFrame) -> DataFrame:
-    c = current_timed_comments(comments_raw).filter(
+def _comment_terms(comments_raw: DataFrame) -> DataFrame:
+    """Current timed comments whose text is still there, as community, year_month and terms."""
+    kept = current_timed_comments(comments_raw).filter(
         F.col("body").isNotNull() & ~F.col("body").isin(REMOVED_TEXT, DELETED_TEXT)
     )
-    return c.select(
-        "id",
-        "community",
-        seconds_to_month("created_secs").alias("year_month"),
-        F.explode(terms("body")).alias("term"),
-    )
+    return kept.select("community", seconds_to_month("created_secs").alias("year_month"), terms("body").alias("terms"))
 
 
 def top_terms_monthly(comments_raw: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most used terms per community and UTC month, with comment counts.
 
-    Terms are first counted per comment (complete map-side, as a comment sits in one
-    partition), then per term; the ranking keeps a partial top-k per group before its
-    shuffle.
+    Each comment gives a row for every occurrence of a term and one for the term itself, so both
+    counts come from one aggregation that starts before the shuffle; the ranking keeps a partial
+    top-k per group before its own.
     """
-    per_comment = _term_rows(comments_raw).groupBy("community", "year_month", "term", "id").agg(
-        F.count(F.lit(1)).alias("n")
+    occurrences = F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"), F.lit(0).alias("c")))
+    itself = F.transform(
+        F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("c"))
+    )
+    rows = _comment_terms(comments_raw).select(
+        "community", "year_month", F.explode(F.concat(occurrences, itself)).alias("t")
     )
-    per_term = per_comment.groupBy("community", "year_month", "term").agg(
-        F.sum("n").alias("n_occurrences"), F.count(F.lit(1)).alias("n_comments")
+    per_term = rows.groupBy("community", "year_month", F.col("t.term").alias("term")).agg(
+        F.sum("t.n").alias("n_occurrences"), F.sum("t.c").alias("n_comments")
     )
     w = Window.partitionBy("community", "year_month").orderBy(F.col("n_occurrences").desc(), F.col("term").asc())
     return (
@@ -135,11 +129,12 @@ def approx_top_terms(comments_raw: DataFrame, support: float = 0.005) -> DataFra
     so ``count_est`` has no error; a term is kept when its count reaches ``support``
     times the month's total occurrences.
     """
-    t = _term_rows(comments_raw)
+    t = _comment_terms(comments_raw).select("year_month", F.explode("terms").alias("term"))
     counts = t.groupBy("year_month", "term").agg(F.count(F.lit(1)).alias("count_est"))
     totals = counts.groupBy("year_month").agg(F.sum("count_est").alias("_total"))
     return (
-        counts.join(totals, "year_month")
+        # One row per month of the calendar, so the counts stay where they are.
+        counts.join(F.broadcast(totals), "year_month")
         .filter(F.col("count_est") >= F.lit(support) * F.col("_total"))
         .select("year_month", "term", "count_est")
     )

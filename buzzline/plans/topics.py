@@ -49,7 +49,7 @@ def cluster_post_topics(posts_raw: DataFrame, k: int = 8, seed: int = 7, max_ite
         stages=[
             StopWordsRemover(inputCol="words", outputCol="content"),
             HashingTF(inputCol="content", outputCol="tf", numFeatures=N_FEATURES),
-            IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
+            IDF(inputCol="tf", outputCol="tfidf"),
             Normalizer(inputCol="tfidf", outputCol="features"),
             KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter),
         ]

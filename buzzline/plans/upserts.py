@@ -1,36 +1,46 @@
-"""Upserts of re-crawled posts and comments into persistent current-row tables.
+"""Current posts and comments over all the crawl batches stored so far.
 
-Newer crawls replace older ones and older never replace newer: the merge keeps, per id,
-the row chosen by the same ordering as ``dedupe_latest_posts`` / ``merge_comment_crawls``
-over the old and new rows together. Merging batches in any order, or twice, gives the
-same table.
+A batch stores the current row of each of its ids. Reading chooses among all batches by the same
+ordering, so newer crawls replace older ones and older never replace newer. Storing batches in
+any order, or one of them again, gives the same table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from buzzline.operators.crawls import current_comments, current_posts
 from buzzline.plans.forum import DEDUPED_POST_COLUMNS, MERGED_COMMENT_COLUMNS
-from buzzline.sinks.tables import KeyedTable
+from buzzline.sinks.tables import BatchTable
+from buzzline.sources.tables import FORUM_COMMENTS, FORUM_POSTS
+
+
+class CrawlTable:
+    """The current row of every non-NULL id; ``choose`` picks it from a set of crawled rows."""
+
+    def __init__(self, table: BatchTable, columns: list[str], choose: Callable[[DataFrame], DataFrame]):
+        self.table = table
+        self.columns = columns
+        self.choose = choose
 
+    def upsert(self, crawled: DataFrame, batch: int) -> None:
+        self.table.write(self.choose(crawled.select(*self.columns)).select(*self.columns), batch)
 
-def posts_table(spark: SparkSession, path: str, n_buckets: int = 64) -> KeyedTable:
-    return KeyedTable(spark, path, ["id"], n_buckets)
+    def read(self, before: int | None = None) -> DataFrame:
+        return self.choose(self.table.read(before)).select(*self.columns)
 
 
-def comments_table(spark: SparkSession, path: str, n_buckets: int = 64) -> KeyedTable:
-    return KeyedTable(spark, path, ["id"], n_buckets)
+def _columns(names: list[str], declared: dict[str, str]) -> str:
+    return ", ".join(f"{name} {declared[name]}" for name in names)
 
 
-def upsert_posts(table: KeyedTable, batch_raw: DataFrame) -> None:
-    """Merge a batch of raw post crawls into the current-posts table (NULL ids skipped)."""
-    batch = batch_raw.select(*DEDUPED_POST_COLUMNS).filter(F.col("id").isNotNull())
-    table.merge(batch, current_posts)
+def posts_table(spark: SparkSession, path: str) -> CrawlTable:
+    table = BatchTable(spark, path, _columns(DEDUPED_POST_COLUMNS, FORUM_POSTS))
+    return CrawlTable(table, DEDUPED_POST_COLUMNS, current_posts)
 
 
-def upsert_comments(table: KeyedTable, batch_raw: DataFrame) -> None:
-    """Merge a batch of raw comment crawls into the current-comments table."""
-    batch = batch_raw.select(*MERGED_COMMENT_COLUMNS).filter(F.col("id").isNotNull())
-    table.merge(batch, current_comments)
+def comments_table(spark: SparkSession, path: str) -> CrawlTable:
+    table = BatchTable(spark, path, _columns(MERGED_COMMENT_COLUMNS, FORUM_COMMENTS))
+    return CrawlTable(table, MERGED_COMMENT_COLUMNS, current_comments)

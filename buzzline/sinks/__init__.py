@@ -1,6 +1,6 @@
 """Sinks: CSV outputs and persistent Parquet tables updated by key or partition."""
 
 from buzzline.sinks.csv import write_csv, write_indexed_csv, write_portable_csv
-from buzzline.sinks.tables import KeyedTable, overwrite_partitions
+from buzzline.sinks.tables import BatchTable, overwrite_partitions
 
-__all__ = ["KeyedTable", "overwrite_partitions", "write_csv", "write_indexed_csv", "write_portable_csv"]
+__all__ = ["BatchTable", "overwrite_partitions", "write_csv", "write_indexed_csv", "write_portable_csv"]

@@ -2,8 +2,7 @@
 
 The service returns one wide table per request: a ``date`` column, one column named
 after each keyword, and an ``isPartial`` flag. Extracts land as files in partitioned
-folders, for example ``daily/geo=US/window_start=2020-01-01/part.csv``; all files under
-one folder share one header. Reading them is one scan over every file (no loop over
+folders, for example ``daily/geo=US/window_start=2020-01-01/part.csv``. Reading them is one scan over every file (no loop over
 windows); the partition folders become columns, the keyword columns are unpivoted to
 ``(keyword, value)``, the partial flag is kept as a column, and ``line_no`` numbers the
 rows of each file in source order (a window over a single extract file).
@@ -11,47 +10,54 @@ rows of each file in source order (a window over a single extract file).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from buzzline.functions import iso_day
-
 # Columns of a wide extract that are not keywords.
 DATE_COLUMN = "date"
 PARTIAL_COLUMN = "isPartial"
 
 
+def _fields(line: Column) -> Column:
+    """The fields of a CSV line, unquoted; an empty one is NULL."""
+    # A comma separates fields if the quotes after it pair up.
+    parts = F.split(line, r',(?=(?:[^"]*"[^"]*")*[^"]*$)')
+    plain = F.transform(parts, lambda p: F.replace(F.regexp_replace(p, '^"|"$', ""), F.lit('""'), F.lit('"')))
+    return F.transform(plain, lambda p: F.nullif(p, F.lit("")))
+
+
 def read_extract_files(spark: SparkSession, path: str, partition_columns: list[str]) -> DataFrame:
     """Long rows of every CSV extract under ``path``.
 
-    Columns: the partition columns (as text), keyword, line_no, date (text), value
-    (text) and is_partial. Partition values are kept as written in the folder names.
+    Columns: keyword, the partition columns (as text), line_no, date (text), value
+    (text) and is_partial. Partition values are kept as written in the folder names. Values
+    are bound by the header of their own file, so files may differ in keywords and order.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("pathGlobFilter", "*.csv")
-        .csv(path)
+    lines = spark.read.option("pathGlobFilter", "*.csv").text(path).filter(F.trim("value") != "")
+    lines = lines.select(
+        _fields(F.col("value")).alias("fields"),
+        F.input_file_name().alias("_file"),
+        F.monotonically_increasing_id().alias("_pos"),
     )
-    raw = raw.withColumn("_file", F.input_file_name()).withColumn("_pos", F.monotonically_increasing_id())
-    for c in partition_columns:
-        raw = raw.withColumn(c, F.try_url_decode(F.regexp_extract("_file", f"/{c}=([^/]+)/", 1)))
     order = Window.partitionBy("_file").orderBy("_pos")
-    raw = raw.withColumn("line_no", F.row_number().over(order))
-    fixed = {DATE_COLUMN, PARTIAL_COLUMN, "_file", "_pos", "line_no", *partition_columns}
-    keywords = [c for c in raw.columns if c not in fixed]
-    partial = F.lower(F.col(PARTIAL_COLUMN)) == "true" if PARTIAL_COLUMN in raw.columns else F.lit(False)
-    wide = raw.select(
-        *partition_columns,
+    rows = lines.select(
+        "*", F.first("fields").over(order).alias("header"), (F.row_number().over(order) - 1).alias("line_no")
+    ).filter(F.col("line_no") > 0)
+
+    def field(name: str) -> Column:
+        return F.get("fields", F.array_position("header", F.lit(name)).cast("int") - 1)
+
+    partitions = [F.try_url_decode(F.regexp_extract("_file", f"/{c}=([^/]+)/", 1)).alias(c) for c in partition_columns]
+    cells = rows.select(
+        *partitions,
         "line_no",
-        F.col(DATE_COLUMN).alias("date"),
-        partial.alias("is_partial"),
-        *[F.col(f"`{k}`").alias(k) for k in keywords],
+        field(DATE_COLUMN).alias("date"),
+        F.coalesce(F.lower(field(PARTIAL_COLUMN)) == "true", F.lit(False)).alias("is_partial"),
+        F.explode(F.arrays_zip(F.col("header").alias("keyword"), F.col("fields").alias("value"))).alias("cell"),
+    )
+    return cells.filter(~F.col("cell.keyword").isin(DATE_COLUMN, PARTIAL_COLUMN)).select(
+        "cell.keyword", *partition_columns, "line_no", "date", "cell.value", "is_partial"
     )
-    return wide.unpivot(
-        [*partition_columns, "line_no", "date", "is_partial"], keywords, "keyword", "value"
-    ).select("keyword", *partition_columns, "line_no", "date", "value", "is_partial")
 
 
 def read_daily_extracts(spark: SparkSession, root: str) -> DataFrame:
@@ -64,10 +70,3 @@ def read_overall_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Coarse extracts landed under ``<root>/overall/geo=<geo>/timeframe=<start end>/``."""
     rows = read_extract_files(spark, f"{root.rstrip('/')}/overall", ["geo", "timeframe"])
     return rows.select("keyword", "geo", "timeframe", F.col("line_no").cast("int"), "date", "value", "is_partial")
-
-
-def windows_landed(daily: DataFrame) -> DataFrame:
-    """Distinct landed windows with their first date, for a quick inventory."""
-    return daily.groupBy("keyword", "geo", "window_start").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.min(iso_day("date")).alias("first_day")
-    )

@@ -76,7 +76,17 @@ TREND_OVERALL = {
     "is_partial": "boolean",
 }
 
+# Hourly price bars of traded assets; a bar may be downloaded more than once.
+MARKET_PRICES = {
+    "asset": "string",
+    "bar_start": "timestamp",
+    "close": "double",
+    "volume": "double",
+    "retrieved_utc": "timestamp",
+}
+
 TABLES = {
+    "market_prices": MARKET_PRICES,
     "forum_posts": FORUM_POSTS,
     "forum_comments": FORUM_COMMENTS,
     "trend_series": TREND_SERIES,

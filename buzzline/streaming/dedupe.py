@@ -1,10 +1,9 @@
 """First-arrival dedupe of a crawl stream, one micro-batch at a time.
 
 Within a micro-batch each id's first row is chosen with a grouped ``min`` over a struct
-(aggregated map-side, so an id with a huge number of rows never lands whole in one
-task). Ids already emitted are remembered in a keyed table of first arrivals tagged
-with the batch that emitted them; a batch emits only ids not seen in an earlier batch,
-so a replayed batch emits exactly what it emitted before.
+(aggregated map-side, so an id with a huge number of rows never lands whole in one task). What
+earlier batches emitted tells which ids are known, so no other state is kept and a replayed
+batch emits exactly what it emitted before.
 """
 
 from __future__ import annotations
@@ -15,30 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzline.operators.crawls import pick_first
-from buzzline.sinks.tables import KeyedTable
+from buzzline.sinks.tables import BatchTable
 
 
-def first_in_batch(batch: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Each key's first row of the batch by ``order`` (ascending, NULLs first)."""
-    return pick_first(batch.filter(F.col(key).isNotNull()), [key], [F.col(c) for c in order], batch.columns)
-
-
-def new_first_arrivals(
-    seen: KeyedTable, batch: DataFrame, batch_id: int, key: str, order: Sequence[str]
-) -> DataFrame:
-    """Rows of ids first seen in this batch, and record them in ``seen``.
-
-    ``seen`` keeps, per id, the batch that first emitted it (the earliest one wins in a
-    merge). Returns a DataFrame read back from ``seen``, so callers can write it more
-    than once without recomputing the batch.
-    """
-    firsts = first_in_batch(batch, key, order).withColumn("first_batch", F.lit(batch_id).cast("bigint"))
-    if seen.exists():
-        earlier = seen.read().filter(F.col("first_batch") < batch_id).select(key)
-        firsts = firsts.join(earlier, key, "left_anti")
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        return pick_first(rows, [key], [F.col("first_batch")], rows.columns)
-
-    seen.merge(firsts, earliest)
-    return seen.read().filter(F.col("first_batch") == batch_id).drop("first_batch")
+def emit_first_arrivals(emitted: BatchTable, batch: DataFrame, batch_id: int, key: str, order: Sequence[str]) -> None:
+    """Store each key's first row of the batch by ``order``, unless an earlier batch had the key."""
+    firsts = pick_first(batch.filter(F.col(key).isNotNull()), [key], [F.col(c) for c in order], batch.columns)
+    known = emitted.read(before=batch_id).select(key)
+    emitted.write(firsts.join(known, key, "left_anti").select(*batch.columns), batch_id)

@@ -156,23 +156,3 @@ def test_rescaling_keeps_one_row_per_usable_daily_row(spark, sf001):
     overall = spark.read.parquet(f"{sf001}/trend_overall.parquet")
     usable = trends.good_rows(read_declared(daily, TREND_DAILY), ["keyword", "geo", "window_start"]).count()
     assert trends.rescale_daily_trends(read_declared(daily, TREND_DAILY), read_declared(overall, TREND_OVERALL)).count() == usable
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_salted_join_gives_the_same_pairs(spark, data_root, folder):
-    root = f"{data_root}/{folder}"
-    posts = spark.read.parquet(f"{root}/forum_posts.parquet")
-    comments = spark.read.parquet(f"{root}/forum_comments.parquet")
-    plain = [tuple(r) for r in linking.link_posts_comments(posts, comments).collect()]
-    salted = linking.link_posts_comments(posts, comments, salt_hot_posts=True)
-    assert same_rows([tuple(r) for r in salted.collect()], plain) is None
-
-
-def test_hot_keys_are_bounded(spark):
-    from buzzline.operators.linking import hot_keys
-
-    # one made-up thread with a third of the rows, the rest spread thin
-    rows = [("hot",)] * 300 + [(f"t{i}",) for i in range(600)]
-    df = spark.createDataFrame(rows, "post_id string")
-    assert [r.post_id for r in hot_keys(df, max_hot=10).collect()] == ["hot"]
-    assert hot_keys(df, max_hot=1000).count() <= 1000

@@ -59,3 +59,17 @@ def test_wide_extracts_unpivot_in_source_order_and_rescale(spark, tmp_path):
         ("défi price", "2020-01-01"): None,
         ("défi price", "2020-01-02"): 350,
     }
+
+
+def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
+    # Made-up extracts of one window: other keywords, another column order, a quoted comma.
+    folder = tmp_path / "daily/geo=US/window_start=2020-01-01"
+    _write(folder / "apple.csv", "date,apple,isPartial\n2020-01-01,1,False\n")
+    _write(folder / "pear.csv", "isPartial,pear,date\nTrue,2,2020-01-01\n")
+    _write(folder / "pie.csv", 'date,"pie, ""hot""",isPartial\n2020-01-01,3,False\n')
+    got = {(r.keyword, r.date, r.value, r.is_partial) for r in read_daily_extracts(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("apple", "2020-01-01", "1", False),
+        ("pear", "2020-01-01", "2", True),
+        ('pie, "hot"', "2020-01-01", "3", False),
+    }

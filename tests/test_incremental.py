@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from buzzline.plans import forum, linking, upserts
 from buzzline.plans.incremental import IncrementalLinker
-from buzzline.sinks.tables import remove_own_folder
+from buzzline.sinks.tables import BatchTable
 from buzzline.sources.tables import FORUM_COMMENTS, FORUM_POSTS, read_declared
 from tests.compare import same_rows
 
@@ -65,31 +66,42 @@ def test_day_by_day_equals_batch_and_reruns_change_nothing(spark, tmp_path):
     assert same_rows([tuple(r) for r in linker.pairs().collect()], want) is None
 
 
-def test_resume_after_a_stop_in_the_middle_of_a_batch(spark, tmp_path):
+def test_resume_after_a_stop_in_the_middle_of_a_batch(spark, tmp_path, monkeypatch):
     posts, comments = crawl(spark)
     linker = IncrementalLinker(spark, str(tmp_path / "state"))
     dates = linker.pending_dates(posts, comments)
     for d in dates[:2]:
         linker.run_increment(posts, comments, [d])
-    # a stop after storing the third date's rows but before relinking and marking it done
-    third = IncrementalLinker(spark, str(tmp_path / "state"))
-    third.run_increment(posts, comments, [dates[2]])
 
+    def stop(*args):
+        raise RuntimeError("stopped before relinking")
 
-    day = dates[2].isoformat()
-    remove_own_folder(spark, f"{tmp_path}/state/done/{day}_{day}_1")
-    assert linker.pending_dates(posts, comments) == dates[2:]
-    linker.catch_up(posts, comments)
-    assert same_rows([tuple(r) for r in linker.pairs().collect()], expected(posts, comments)) is None
+    with monkeypatch.context() as patched:
+        patched.setattr("buzzline.plans.incremental.link_in_window", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            linker.run_increment(posts, comments, [dates[2]])
+    again = IncrementalLinker(spark, str(tmp_path / "state"))
+    assert again.pending_dates(posts, comments) == dates[2:]
+    again.catch_up(posts, comments)
+    assert same_rows([tuple(r) for r in again.pairs().collect()], expected(posts, comments)) is None
+
+
+def test_batches_are_replaced_by_a_replay_and_may_be_empty(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "table"), "id string")
+    assert table.read().count() == 0
+    for batch, ids in [(0, ["a"]), (1, []), (2, ["b", "c"]), (2, ["c"])]:
+        table.write(spark.createDataFrame([(i,) for i in ids], "id string"), batch)
+    assert sorted(r.id for r in table.read().collect()) == ["a", "c"]
+    assert [r.id for r in table.read(before=2).collect()] == ["a"]
 
 
 def test_post_upserts_in_any_order_equal_the_merge(spark, tmp_path, odd):
     raw = spark.read.parquet(f"{odd}/forum_posts.parquet")
     want = [tuple(r) for r in forum.dedupe_latest_posts(raw).collect()]
-    table = upserts.posts_table(spark, str(tmp_path / "posts"), n_buckets=8)
+    table = upserts.posts_table(spark, str(tmp_path / "posts"))
     halves = raw.randomSplit([0.5, 0.5], seed=7)
-    for part in (halves[1], halves[0], halves[1]):
-        upserts.upsert_posts(table, part)
+    for batch, part in ((0, halves[1]), (1, halves[0]), (2, halves[1])):
+        table.upsert(part, batch)
     got = [tuple(r) for r in table.read().select(*forum.DEDUPED_POST_COLUMNS).collect()]
     assert same_rows(got, want) is None
 
