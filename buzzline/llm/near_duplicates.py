@@ -29,13 +29,15 @@ from buzzline.llm.stored import stored
 SHINGLE = 3
 # Similarity in hundredths.
 LIKE = 90
-GROUPS = 32
+GROUPS = 64
 SLOTS = 1 << 17
 # Runs of a shared element up to this length are compared row by row, longer ones in a tree.
 SHORT_RUN = 16
 LEAF = 64
-# Candidate groups are compared in parts of so many classes.
-PART = 1_000
+# Candidate groups are compared in parts of about so many elements, each class counting for
+# CLASS_COST more, so that neither long texts nor many short ones fill a task's memory.
+PART = 1_000_000
+CLASS_COST = 1_000
 FILTER_BITS = 1 << 20
 
 
@@ -224,10 +226,11 @@ def _star(ids: list[int], texts: list[str]) -> list[tuple[int, int]]:
 
 def _verified(documents: DataFrame, candidates: DataFrame, sizes: DataFrame) -> DataFrame:
     """Exact links between the classes of each candidate group."""
-    by_size = Window.partitionBy("component").orderBy("n", "node")
+    by_size = Window.partitionBy("component").orderBy("n", "node").rowsBetween(Window.unboundedPreceding, 0)
+    cost = F.sum(F.col("n") + CLASS_COST).over(by_size)
     members = stored(
         candidates.join(sizes, F.col("node") == F.col("doc_id")).select(
-            "node", "component", "n", F.floor((F.row_number().over(by_size) - 1) / PART).cast("int").alias("part")
+            "node", "component", "n", F.floor(cost / PART).cast("int").alias("part")
         )
     )
     parts = members.groupBy("component", "part").agg(F.min("n").alias("least"), F.max("n").alias("most"))
