@@ -9,16 +9,21 @@ elements, with elements that many documents have put last. Within a block:
    bounds the overlap of their sets.
 2. Points lie in an R-tree: leaves of points of similar size, each with the largest coordinates
    inside it. Leaves whose bound is too low for every pair are skipped whole.
-3. Classes that may be similar form candidate groups. Their sets are compared exactly.
+3. Classes that may be similar form candidate groups.
+
+The points of long texts lie close together whatever the texts have in common, since their counts
+differ less, relative to their size, the larger they are. Within a candidate group long texts are
+therefore compared again by points with more coordinates, in proportion to their size. What is
+still a candidate group then has its sets compared exactly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buzzline.llm.bitset import bit_set, may_contain
@@ -30,6 +35,8 @@ SHINGLE = 3
 # Similarity in hundredths.
 LIKE = 90
 GROUPS = 64
+# A finer point has between 16 and this many elements to a coordinate.
+PER_COORDINATE = 32
 SLOTS = 1 << 17
 # Runs of a shared element up to this length are compared row by row, longer ones in a tree.
 SHORT_RUN = 16
@@ -38,6 +45,8 @@ LEAF = 64
 # CLASS_COST more, so that neither long texts nor many short ones fill a task's memory.
 PART = 1_000_000
 CLASS_COST = 1_000
+# Finer points are a small fraction of their texts and are compared in larger parts.
+POINTS_PART = 32_000_000
 FILTER_BITS = 1 << 20
 
 
@@ -87,8 +96,26 @@ def _common_slots(documents: DataFrame) -> np.ndarray:
     return common
 
 
+def _finer_groups(n: int) -> int:
+    """How many coordinates the finer point of a set of ``n`` elements has, a power of two."""
+    return max(GROUPS, 1 << (max(n - 1, 0) // PER_COORDINATE).bit_length())
+
+
+def _finer_point(found: np.ndarray) -> bytes:
+    """Counts of the elements by group for a set that needs more than ``GROUPS`` of them."""
+    groups = _finer_groups(len(found))
+    if groups == GROUPS:
+        return b""
+    counts = np.bincount((found >> np.uint64(32)).astype(np.int64) % groups, minlength=groups)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _points(documents: DataFrame, common: np.ndarray) -> DataFrame:
-    """Per row: id, size and digest of its set, the counts by group, and its first elements."""
+    """Per row: id, size and digest of its set, the counts by group, and its first elements.
+
+    ``finer`` has the counts of a long text by more groups. ``levels`` are the numbers of groups at
+    which to compare a text with others: its own, and that of the smallest sets similar to it.
+    """
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -111,11 +138,15 @@ def _points(documents: DataFrame, common: np.ndarray) -> DataFrame:
                         "b": (sums[1][starts[1:]] - sums[1][starts[:-1]]).view(np.int64),
                         "counts": [c.tobytes() for c in np.minimum(counts, 255).astype(np.uint8)],
                         "elements": [ordered[s : s + k] for s, k in zip(starts, np.minimum(needed, n))],
+                        "finer": [_finer_point(found[s:e]) for s, e in zip(starts, starts[1:])],
+                        "levels": [
+                            sorted({_finer_groups(m), _finer_groups((LIKE * m + 99) // 100)}) for m in n.tolist()
+                        ],
                     }
                 )
                 first += len(batch)
 
-    kinds = "doc_id long, n long, a long, b long, counts binary, elements array<long>"
+    kinds = "doc_id long, n long, a long, b long, counts binary, elements array<long>, finer binary, levels array<int>"
     return documents.select("doc_id", "text").mapInPandas(describe, kinds)
 
 
@@ -138,7 +169,7 @@ def tree_links(n: np.ndarray, points: np.ndarray) -> Iterator[tuple[int, int]]:
     label = np.arange(len(n))
     for leaf, start in enumerate(starts):
         overlap = np.minimum(upper[leaf], upper[leaf:]).sum(1)
-        possible = (190 * overlap >= LIKE * (least[leaf] + least[leaf:])) | (upper[leaf:].max(1) == 255)
+        possible = (190 * overlap >= LIKE * (least[leaf] + least[leaf:])) | (upper[leaf:].max(1) >= 255)
         possible &= 100 * most[leaf] >= LIKE * least[leaf:]
         others = np.concatenate([np.arange(s, min(s + LEAF, len(n))) for s in starts[leaf:][possible]] or [np.zeros(0, int)])
         for i in range(start, min(start + LEAF, len(n))):
@@ -217,56 +248,85 @@ def exact_links(texts: list[str]) -> np.ndarray:
         label = nearest
 
 
-def _star(ids: list[int], texts: list[str]) -> list[tuple[int, int]]:
+def _exact_star(members: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
     """Each id with the first that it is linked with, but for those that are the first."""
-    if len(ids) < 2:
+    if len(members) < 2:
         return []
-    return [(ids[i], ids[first]) for i, first in enumerate(exact_links(texts)) if i != first]
+    ids = [doc_id for doc_id, _, _ in members]
+    return [(ids[i], ids[first]) for i, first in enumerate(exact_links([text for *_, text in members])) if i != first]
 
 
-def _verified(documents: DataFrame, candidates: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Exact links between the classes of each candidate group."""
-    by_size = Window.partitionBy("component").orderBy("n", "node").rowsBetween(Window.unboundedPreceding, 0)
-    cost = F.sum(F.col("n") + CLASS_COST).over(by_size)
-    members = stored(
-        candidates.join(sizes, F.col("node") == F.col("doc_id")).select(
-            "node", "component", "n", F.floor(cost / PART).cast("int").alias("part")
-        )
-    )
-    parts = members.groupBy("component", "part").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    one, two = parts.alias("x"), parts.alias("y")
-    close = (
-        (F.col("x.component") == F.col("y.component"))
-        & (F.col("x.part") <= F.col("y.part"))
-        & (100 * F.col("x.most") >= LIKE * F.col("y.least"))
+def _finer_links(members: list[tuple[int, int, bytes]]) -> list[tuple[int, int]]:
+    """Links that join all ids whose sets may be similar by their finer points.
+
+    The longest points have twice as many coordinates as the others at most. Those are folded.
+    """
+    if len(members) < 2:
+        return []
+    ids, n, points = zip(*members)
+    groups = min(map(len, points))
+    folded = np.stack([np.frombuffer(p, dtype=np.uint8).reshape(-1, groups).sum(0, dtype=np.int32) for p in points])
+    return [(ids[i], ids[j]) for i, j in tree_links(np.array(n), folded)]
+
+
+def _compared(
+    members: DataFrame, keys: list[str], cost: Column, part: int, contents: DataFrame, links: Callable[[list], list]
+) -> DataFrame:
+    """The ``links`` within each group of ``members``, which have ``node``, ``n`` and the ``keys`` of a group.
+
+    Groups are cut by size into parts that cost about ``part``. Each pair of parts with similar
+    sizes is a unit of work, to which ``contents``, with ``doc_id`` and ``content``, are sent.
+    """
+    by_size = Window.partitionBy(*keys).orderBy("n", "node").rowsBetween(Window.unboundedPreceding, 0)
+    members = stored(members.withColumn("part", F.floor(F.sum(cost).over(by_size) / part).cast("int")))
+    parts = members.groupBy(*keys, "part").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    smaller = parts.select(*keys, F.col("part").alias("one"), F.col("most").alias("most_of_one"))
+    larger = parts.select(*keys, F.col("part").alias("two"), F.col("least").alias("least_of_two"))
+    pairs = smaller.join(larger, keys).filter(
+        (F.col("one") <= F.col("two")) & (100 * F.col("most_of_one") >= LIKE * F.col("least_of_two"))
     )
-    pairs = one.join(two, close).select("x.component", F.col("x.part").alias("one"), F.col("y.part").alias("two"))
-    known = bit_set(members.select(F.xxhash64("node").alias("key")), "key", FILTER_BITS)
-    likely = documents.select("doc_id", "text").filter(may_contain(known, F.xxhash64("doc_id"), FILTER_BITS))
-    texts = likely.join(members, F.col("doc_id") == F.col("node")).select("doc_id", "text", "component", "part")
-    sides = pairs.select("*", F.explode(F.array_distinct(F.array("one", "two"))).alias("part"))
-    units = texts.join(sides, ["component", "part"])
+    sides = pairs.select(*keys, "one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("part"))
+    units = contents.join(members, F.col("doc_id") == F.col("node")).join(sides, [*keys, "part"])
+    unit_keys = [*keys, "one", "two"]
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Links within each unit; its rows come one after the other, perhaps in several frames."""
-        key, ids, texts = None, [], []
+        key, held = None, []
         for frame in frames:
-            links = []
-            columns = (frame[c].tolist() for c in ("component", "one", "two", "doc_id", "text"))
-            for *unit, doc_id, text in zip(*columns):
+            found = []
+            for *unit, doc_id, n, content in zip(*(frame[c].tolist() for c in frame.columns)):
                 if unit != key:
-                    links += _star(ids, texts)
-                    key, ids, texts = unit, [], []
-                ids.append(doc_id)
-                texts.append(text)
-            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-        yield pd.DataFrame(_star(ids, texts), columns=["a", "b"], dtype="int64")
-
-    keys = ["component", "one", "two"]
-    dealt = units.select("doc_id", "text", *keys).repartition(*keys).sortWithinPartitions(*keys)
+                    found += links(held)
+                    key, held = unit, []
+                held.append((doc_id, n, content))
+            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        yield pd.DataFrame(links(held), columns=["a", "b"], dtype="int64")
+
+    dealt = units.select(*unit_keys, "doc_id", "n", "content").repartition(*unit_keys).sortWithinPartitions(*unit_keys)
     return dealt.mapInPandas(compare, "a long, b long")
 
 
+def _refined(candidates: DataFrame, classes: DataFrame) -> DataFrame:
+    """Candidate groups in which long texts are joined by their finer points only."""
+    sized = candidates.join(classes.select("doc_id", "n", "levels"), F.col("node") == F.col("doc_id"))
+    members = stored(sized.select("node", "component", "n", F.explode("levels").alias("level")))
+    short = members.filter(F.col("level") == GROUPS).select(F.col("node").alias("a"), F.col("component").alias("b"))
+    long = members.filter(F.col("level") > GROUPS)
+    points = classes.filter(F.octet_length("finer") > 0).select("doc_id", F.col("finer").alias("content"))
+    return components(
+        short.union(_compared(long, ["component", "level"], F.col("n"), POINTS_PART, points, _finer_links))
+    )
+
+
+def _verified(documents: DataFrame, candidates: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Exact links between the classes of each candidate group."""
+    members = candidates.join(sizes, F.col("node") == F.col("doc_id")).select("node", "component", "n")
+    known = bit_set(candidates.select(F.xxhash64("node").alias("key")), "key", FILTER_BITS)
+    likely = documents.filter(may_contain(known, F.xxhash64("doc_id"), FILTER_BITS))
+    texts = likely.select("doc_id", F.col("text").alias("content"))
+    return _compared(members, ["component"], F.col("n") + CLASS_COST, PART, texts, _exact_star)
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Per row: ``doc_id, n_shingles, component_id``, the smallest id reachable by links.
 
@@ -275,12 +335,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     points = stored(_points(documents, _common_slots(documents)))
     with_id = points.filter(F.col("doc_id").isNotNull() & (F.col("n") > 0))
-    first = F.min(F.struct("doc_id", "n", "counts", "elements")).alias("first")
+    first = F.min(F.struct("doc_id", "n", "counts", "elements", "finer", "levels")).alias("first")
     classes = stored(with_id.groupBy("a", "b").agg(first).select("a", "b", "first.*"))
     shared = classes.select("doc_id", "n", "counts", F.explode("elements").alias("element"))
     blocks = shared.repartition("element").sortWithinPartitions("element", "n")
     candidates = components(blocks.mapInPandas(_candidates, "a long, b long"))
-    links = _verified(documents, candidates, classes.select("doc_id", "n"))
+    links = _verified(documents, _refined(candidates, classes), classes.select("doc_id", "n"))
     linked = components(links)
     of_class = classes.select("a", "b", F.col("doc_id").alias("first_id")).join(
         linked, F.col("first_id") == F.col("node"), "left"

@@ -35,7 +35,7 @@ def copies(texts) -> list[str | None]:
     rng = random.Random(9)
     line = random_text(rng, 12)
     made = [f"{line} {random_text(rng, 40)}" for _ in range(60)]
-    for size in (40, 120, 400):
+    for size in (40, 120, 400, 2_200, 4_300):
         base = random_text(rng, size, 10_000).split()
         for edits in range(1, 8):
             for _ in range(6):
@@ -43,6 +43,9 @@ def copies(texts) -> list[str | None]:
                 for _ in range(edits * size // 160 + 1):
                     changed[rng.randrange(size)] = f"e{rng.randrange(10**6)}"
                 made.append(" ".join(changed))
+    # A chain of long texts, each linked with the next, over sizes compared at different levels.
+    chain = random_text(rng, 4_600, 10_000).split()
+    made += [" ".join(chain[:size]) for size in range(1_800, 4_600, 150)]
     return [*texts, *made, *made[:5]]
 
 
@@ -71,6 +74,16 @@ def test_tree_links_join_all_that_may_be_similar():
     assert groups(found) == groups(near) and len(found) < len(n)
 
 
+def test_finer_points_part_long_texts_without_much_in_common():
+    rng = np.random.default_rng(2)
+    common, sets = rng.integers(0, 1 << 63, 1_000, dtype=np.uint64), []
+    for _ in range(20):
+        own = rng.integers(0, 1 << 63, 6_000, dtype=np.uint64)
+        sets += [np.concatenate([common, own]), np.concatenate([common, own[:-200]])]
+    members = [(i, len(found), nd._finer_point(found)) for i, found in enumerate(sets)]
+    assert {tuple(sorted(link)) for link in nd._finer_links(members)} == {(i, i + 1) for i in range(0, 40, 2)}
+
+
 def test_drop_keeps_one_of_each_group(spark, documents, nothing):
     kept = nd.drop_near_duplicates(documents)
     assert kept.columns == documents.columns
