@@ -4,10 +4,10 @@
     python -m buzzline trends --series S --daily D --overall O --out FILE_DIR [--format parquet|csv]
     python -m buzzline trends --series S --extracts ROOT --out FILE_DIR
 
-``link`` writes ``DIR/pairs_spark`` (Spark CSV folder), ``DIR/pairs_portable`` (one
-portable CSV) and prints a 20-row preview. ``trends`` writes the indexed adjusted-trend
+``link`` writes the folders ``DIR/pairs_spark`` (Spark's CSV dialect) and ``DIR/pairs_portable``
+(portable CSV) and prints a 20-row preview. ``trends`` writes the indexed adjusted-trend
 CSV (nothing when there are no rows), and the status of every requested extract as a table
-``FILE_DIR_status``, whose counts it prints.
+``FILE_DIR_status``, whose counts it prints. With ``--single-file`` a portable CSV is one file.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ def _link(args) -> None:
     posts = read_table(spark, args.posts, FORUM_POSTS, args.format)
     comments = read_table(spark, args.comments, FORUM_COMMENTS, args.format)
     pairs = linking.link_posts_comments(posts, comments, int(args.window_hours * 3600))
-    preview = exports.export_pairs(pairs, f"{args.out}/pairs_spark", f"{args.out}/pairs_portable")
+    preview = exports.export_pairs(pairs, f"{args.out}/pairs_spark", f"{args.out}/pairs_portable", single_file=args.single_file)
     preview.show(20, truncate=False)
 
 
@@ -50,7 +50,7 @@ def _trends(args) -> None:
     trends.trend_window_status(series, daily, overall).write.mode("overwrite").parquet(status)
     spark.read.parquet(status).groupBy("kind", "status").count().orderBy("kind", "status").show()
     print(f"status of every requested extract written to {status}")
-    written = exports.export_adjusted_trends_csv(series, daily, overall, args.out)
+    written = exports.export_adjusted_trends_csv(series, daily, overall, args.out, args.single_file)
     print(f"adjusted trends written to {args.out}" if written else "no adjusted rows; nothing written")
 
 
@@ -72,6 +72,8 @@ def main(argv: list[str] | None = None) -> None:
     tr.add_argument("--out", required=True)
     tr.add_argument("--format", default="parquet", choices=["csv", "parquet"])
     tr.set_defaults(run=_trends)
+    for command in (link, tr):
+        command.add_argument("--single-file", action="store_true", help="write a portable CSV as one file")
     args = parser.parse_args(argv)
     if args.command == "trends" and not args.extracts and not (args.daily and args.overall):
         parser.error("trends needs --extracts, or --daily and --overall")

@@ -267,7 +267,7 @@ def keyword_mentions_vs_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_pairs_portable_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Write the pairs as one portable CSV under the shared folder; return the file's rows."""
+    """Write the pairs as portable CSV under the shared folder; return the rows read back."""
     path = exports.export_pairs_portable_csv(
         _posts(spark, root), _comments(spark, root), fresh_dir(spark, "pairs_portable_csv")
     )
@@ -275,7 +275,7 @@ def export_pairs_portable_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_adjusted_trends_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Write the indexed adjusted-trend CSV under the shared folder; return the file's rows."""
+    """Write the indexed adjusted-trend CSV under the shared folder; return the rows read back."""
     path = fresh_dir(spark, "adjusted_trends_csv")
     written = exports.export_adjusted_trends_csv(
         _series(spark, root), _daily(spark, root), _overall(spark, root), path

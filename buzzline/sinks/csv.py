@@ -1,12 +1,14 @@
 """CSV writers.
 
-* ``write_csv`` replaces a folder with header CSV parts written in parallel (one part
-  on request, after a shuffle so the upstream plan stays parallel).
+* ``write_csv`` replaces a folder with header CSV parts written in parallel.
 * ``write_portable_csv`` uses the dialect that single-machine tools read back unchanged:
   quotes doubled inside quoted fields, '' written as an empty field, text not trimmed,
   and times as ``yyyy-MM-dd HH:mm:ss`` in UTC.
 * ``write_indexed_csv`` puts an unnamed 0-based row index first and writes nothing at
   all for an empty result, leaving whatever the target holds.
+
+Each writes a single file on request, for tools that can't read a folder. One task then writes
+all rows, after a shuffle so that the plan above stays parallel.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     _parts(df, single_file).write.mode("overwrite").option("header", "true").csv(path)
 
 
-def write_portable_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
+def write_portable_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with header CSV in the portable dialect."""
     writer = _parts(df, single_file).write.mode("overwrite")
     for key, value in PORTABLE_OPTIONS.items():
@@ -46,20 +48,19 @@ def write_portable_csv(df: DataFrame, path: str, single_file: bool = True) -> No
     writer.csv(path)
 
 
-def write_indexed_csv(df: DataFrame, path: str, index_col: str) -> bool:
-    """Write ``df`` as one portable CSV file ordered by ``index_col``, renamed to '' and first.
+def write_indexed_csv(df: DataFrame, path: str, index_col: str, single_file: bool = False) -> bool:
+    """Write ``df`` as portable CSV ordered by ``index_col``, renamed to '' and first.
 
-    Returns False, writing nothing, when ``df`` has no rows. The rows are shuffled to a
-    single partition and sorted there, so the plan above stays parallel and the file is
-    in index order.
+    Returns False, writing nothing, when ``df`` has no rows. The parts, in the order of their
+    names, hold consecutive ranges of the index.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if df.isEmpty():
             return False
         rest = [c for c in df.columns if c != index_col]
-        one = df.repartition(1).sortWithinPartitions(index_col)
-        write_portable_csv(one.select(F.col(index_col).alias(""), *rest), path, single_file=False)
+        ordered = df.repartition(1).sortWithinPartitions(index_col) if single_file else df.orderBy(index_col)
+        write_portable_csv(ordered.select(F.col(index_col).alias(""), *rest), path)
         return True
     finally:
         df.unpersist()

@@ -24,6 +24,7 @@ def test_link_and_trends_commands(spark, data_root, tmp_path, capsys):
             "--comments", f"{root}/forum_comments.parquet",
             "--format", "parquet",
             "--out", str(tmp_path / "link"),
+            "--single-file",
         ]
     )
     portable = _rows(str(tmp_path / "link/pairs_portable"))
@@ -36,6 +37,7 @@ def test_link_and_trends_commands(spark, data_root, tmp_path, capsys):
             "--daily", f"{root}/trend_daily.parquet",
             "--overall", f"{root}/trend_overall.parquet",
             "--out", str(tmp_path / "trends"),
+            "--single-file",
         ]
     )
     adjusted = _rows(str(tmp_path / "trends"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from buzzline import exports
 from buzzline.plans import linking
+from buzzline.sinks import write_indexed_csv
 from buzzline.sources.tables import FORUM_COMMENTS, FORUM_POSTS, TREND_DAILY, TREND_OVERALL, TREND_SERIES, read_declared
 
 T = 1654041600  # 2022-06-01 00:00:00 UTC
@@ -52,7 +53,7 @@ def _single_csv(folder: str) -> str:
 
 def test_portable_csv_round_trips_text_exactly(spark, tmp_path):
     path = str(tmp_path / "pairs")
-    exports.export_pairs_portable_csv(_posts(spark), _comments(spark), path)
+    exports.export_pairs_portable_csv(_posts(spark), _comments(spark), path, single_file=True)
     text = _single_csv(path)
     rows = list(csv.reader(io.StringIO(text)))
     assert rows[0] == linking.PAIR_COLUMNS
@@ -117,13 +118,35 @@ def test_table_index_is_contiguous_across_series(spark):
     assert got == [("a", 0, 0), ("a", 1, 1), ("b", 0, 2), ("b", 1, 3), ("b", 2, 4)]
 
 
-def test_indexed_csv_keeps_index_order_over_many_partitions(spark, tmp_path):
-    from buzzline.sinks import write_indexed_csv
+def test_table_index_runs_on_over_ranges_of_series(spark):
+    rows = spark.range(3_000).select(
+        F.format_string("k%04d", F.expr("id div 3")).alias("keyword"), F.lit("US").alias("geo"), (F.col("id") % 3).alias("row_index")
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = exports.table_index(rows, ["keyword", "geo"]).orderBy("keyword", "row_index").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r["index"] for r in got] == list(range(3_000))
+
 
+def test_indexed_csv_keeps_index_order_over_many_partitions(spark, tmp_path):
     n = 5000
     df = spark.range(n).select((F.lit(n - 1) - F.col("id")).alias("index"), F.col("id").alias("v")).repartition(16)
-    path = str(tmp_path / "many")
-    assert write_indexed_csv(df, path, "index")
-    rows = list(csv.reader(io.StringIO(_single_csv(path))))
+    assert write_indexed_csv(df, str(tmp_path / "one"), "index", single_file=True)
+    rows = list(csv.reader(io.StringIO(_single_csv(str(tmp_path / "one")))))
     assert rows[0] == ["", "v"]
     assert [int(r[0]) for r in rows[1:]] == list(range(n))
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert write_indexed_csv(df, str(tmp_path / "many"), "index")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found, parts = [], sorted(glob.glob(str(tmp_path / "many/part-*.csv")))
+    for part in parts:
+        with open(part, newline="", encoding="utf-8") as f:
+            header, *rest = csv.reader(f)
+        assert header == ["", "v"]
+        found += [int(r[0]) for r in rest]
+    assert len(parts) > 1 and found == list(range(n))
