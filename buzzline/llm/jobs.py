@@ -96,9 +96,21 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _chosen(labels: DataFrame, most: int) -> DataFrame:
+    """Up to ``most`` rows of ``labels``, by the hash of their id: few enough to broadcast.
+
+    Models learn from no more rows than that, so only the texts of these need to be found.
+    """
+    return F.broadcast(labels.orderBy(F.xxhash64("doc_id"), *labels.columns).limit(most))
+
+
 def labelled_languages(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Reviewed documents, whose language tags can be relied on, as ``text`` and ``domain``."""
-    return documents.join(labels.select("doc_id"), "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
+    """Reviewed documents, whose language tags can be relied on, as ``text`` and ``domain``.
+
+    They are those of up to ``mixing.TRAINING_ROWS`` labels.
+    """
+    reviewed = _chosen(labels.select("doc_id"), mixing.TRAINING_ROWS)
+    return documents.join(reviewed, "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
 
 
 def language_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -125,9 +137,12 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Model:
-    """A model learned from the labelled documents, leaving out every fifth by the hash of its id."""
-    known = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    return toxicity.fit(known.filter(~_held_out(F.col("doc_id"))))
+    """A model learned from the documents of up to ``toxicity.TRAINING_ROWS`` labels.
+
+    Every fifth document, by the hash of its id, is left out.
+    """
+    usable = labels.select("doc_id", "toxic").filter(F.col("toxic").isNotNull() & ~_held_out(F.col("doc_id")))
+    return toxicity.fit(documents.select("doc_id", "text").join(_chosen(usable, toxicity.TRAINING_ROWS), "doc_id"))
 
 
 def _held_out(doc_id: Column) -> Column:
