@@ -30,10 +30,15 @@ def pieces(text: Column) -> Column:
 
 
 def count_pieces(found: Column) -> Column:
-    """How many of ``pieces`` are words."""
-    return F.size(found) - (F.get(found, F.lit(0)) == "").cast("int") - (
+    """How many of ``pieces`` are words.
+
+    It is never NULL, and says so, or a filter on it would have Spark split every text again to
+    look for NULL.
+    """
+    n = F.size(found) - (F.get(found, F.lit(0)) == "").cast("int") - (
         (F.size(found) > 1) & (F.element_at(found, -1) == "")
     ).cast("int")
+    return F.coalesce(n, F.lit(0))
 
 
 def words(text: Column) -> Column:
