@@ -24,6 +24,8 @@ TRAINING_ROWS = 20_000
 EVIDENCE = 20
 STEPS = 50
 TOLERANCE = 1e-4
+# With a lower bound the targets may be out of reach; a step that moves less than this share is the last.
+SETTLED = 1e-5
 
 
 def _terms(text: Column) -> Column:
@@ -107,7 +109,9 @@ def fit_rates(members: DataFrame, shares: list[float], least: float = 0.0) -> Co
         # Scaled by the curvature over all documents, no step can overshoot.
         step = np.linalg.lstsq(curvature, missing, rcond=1e-9)[0]
         rate = F.greatest(F.lit(float(least)), rate + _sum([F.lit(float(s)) * p for s, p in zip(step, chances)]))
-        present = np.array(members.agg(*[F.sum(rate * tokens * p) for p in chances]).first())
+        before, present = present, np.array(members.agg(*[F.sum(rate * tokens * p) for p in chances]).first())
+        if np.abs(present - before).max() <= SETTLED * total:
+            break
     return rate
 
 
