@@ -152,8 +152,12 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents``, unchanged, that are not contaminated."""
-    bad = (
+    """The rows of ``documents``, unchanged, that are not contaminated.
+
+    The list of contaminated ones is stored first, so Spark knows its size and shuffles the texts
+    only if it is long.
+    """
+    bad = stored(
         contamination(documents, benchmark)
         .filter("contaminated")
         .select(F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_hash"))

@@ -356,7 +356,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The row of each linked group with the smallest id, unchanged, and all rows without links."""
+    """The row of each linked group with the smallest id, unchanged, and all rows without links.
+
+    The list of the others is stored first, so Spark knows its size and shuffles the texts only
+    if it is long.
+    """
     groups = near_duplicates(documents)
     others = groups.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_id")).distinct()
+    others = stored(others)
     return documents.join(others, documents["doc_id"] == others["_id"], "left_anti")
