@@ -13,9 +13,11 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``a`` and ``b``. In each round a node takes the smallest label
     around it and then its label's own label, so the number of rounds grows with the logarithm
-    of the longest path.
+    of the longest path. The links are stored first: a plan that chooses other links each time it
+    runs would otherwise give some in one direction only.
     """
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    links = stored(links.select("a", "b"))
+    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     around = stored(both)
     labels = stored(around.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
     while True:
