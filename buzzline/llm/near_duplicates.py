@@ -1,4 +1,4 @@
-"""Link documents whose sets of word shingles have a Jaccard similarity of 0.9 or more.
+"""Link documents whose sets of word shingles have at least a given Jaccard similarity.
 
 Documents with equal sets are one class and meet the others once. Two similar sets share an
 element among the first few of each in any common order, so classes are dealt to blocks by those
@@ -20,6 +20,7 @@ still a candidate group then has its sets compared exactly.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -31,12 +32,10 @@ from buzzline.llm.components import components
 from buzzline.llm.hashing import WHITE_SPACE, Words, batches, mixed
 from buzzline.llm.stored import stored
 
+# Words in a shingle, and the least similarity of linked documents in hundredths.
 SHINGLE = 3
-# Similarity in hundredths.
 LIKE = 90
 GROUPS = 64
-# A finer point has between 16 and this many elements to a coordinate.
-PER_COORDINATE = 32
 SLOTS = 1 << 17
 # Runs of a shared element up to this length are compared row by row, longer ones in a tree.
 SHORT_RUN = 16
@@ -50,20 +49,20 @@ POINTS_PART = 32_000_000
 FILTER_BITS = 1 << 20
 
 
-def shingles(batch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashed shingles of each text: the text's index and the hash, sorted by both.
+def shingles(batch: list[bytes], length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashed shingles of ``length`` words of each text: the text's index and the hash, sorted by both.
 
     A text with fewer words than a shingle has all of them as its only one.
     """
     words = Words(batch, WHITE_SPACE)
     hashes, text = words.hashes(), words.text
     found = np.zeros(len(hashes), dtype=np.uint64)
-    for i in range(SHINGLE):
+    for i in range(length):
         found[: len(found) - i] = mixed(found[: len(found) - i] + hashes[i:] * np.uint64(2 * i + 1))
-    whole = text == np.concatenate([text[SHINGLE - 1 :], np.full(min(len(text), SHINGLE - 1), -1)])
+    whole = text == np.concatenate([text[length - 1 :], np.full(min(len(text), length - 1), -1)])
     n_words = np.bincount(text, minlength=len(batch))
     first = np.searchsorted(text, np.arange(len(batch)))
-    for n in range(1, SHINGLE):
+    for n in range(1, length):
         for t in np.flatnonzero(n_words == n):
             value = np.uint64(n)
             for h in hashes[first[t] : first[t] + n]:
@@ -77,14 +76,14 @@ def shingles(batch: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return text[new], found[new]
 
 
-def _common_slots(documents: DataFrame) -> np.ndarray:
+def _common_slots(documents: DataFrame, length: int) -> np.ndarray:
     """Slots of hashed shingles that hold clearly more than their share, counted over all texts."""
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(SLOTS, dtype=np.int64)
         for frame in frames:
             for batch in batches(frame["text"]):
-                counts += np.bincount((shingles(batch)[1] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+                counts += np.bincount((shingles(batch, length)[1] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
         slots = np.flatnonzero(counts)
         yield pd.DataFrame({"slot": slots, "n": counts[slots]})
 
@@ -96,21 +95,30 @@ def _common_slots(documents: DataFrame) -> np.ndarray:
     return common
 
 
-def _finer_groups(n: int) -> int:
+def _per_coordinate(like: int) -> int:
+    """The most elements to a coordinate of a finer point; the fewest are half as many.
+
+    Points of unrelated sets differ by a share that falls with the root of this number. It has to
+    stay well above the share by which similar sets may differ.
+    """
+    return max(1, round(32 * ((100 + like) / (19 * max(1, 100 - like))) ** 2))
+
+
+def _finer_groups(n: int, like: int) -> int:
     """How many coordinates the finer point of a set of ``n`` elements has, a power of two."""
-    return max(GROUPS, 1 << (max(n - 1, 0) // PER_COORDINATE).bit_length())
+    return max(GROUPS, 1 << (max(n - 1, 0) // _per_coordinate(like)).bit_length())
 
 
-def _finer_point(found: np.ndarray) -> bytes:
+def _finer_point(found: np.ndarray, like: int = LIKE) -> bytes:
     """Counts of the elements by group for a set that needs more than ``GROUPS`` of them."""
-    groups = _finer_groups(len(found))
+    groups = _finer_groups(len(found), like)
     if groups == GROUPS:
         return b""
     counts = np.bincount((found >> np.uint64(32)).astype(np.int64) % groups, minlength=groups)
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
-def _points(documents: DataFrame, common: np.ndarray) -> DataFrame:
+def _points(documents: DataFrame, common: np.ndarray, length: int, like: int) -> DataFrame:
     """Per row: id, size and digest of its set, the counts by group, and its first elements.
 
     ``finer`` has the counts of a long text by more groups. ``levels`` are the numbers of groups at
@@ -121,7 +129,7 @@ def _points(documents: DataFrame, common: np.ndarray) -> DataFrame:
         for frame in frames:
             first = 0
             for batch in batches(frame["text"]):
-                text, found = shingles(batch)
+                text, found = shingles(batch, length)
                 n = np.bincount(text, minlength=len(batch))
                 starts = np.concatenate([[0], np.cumsum(n)])
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mixed(found + np.uint64(k)))]) for k in (1, 2)]
@@ -129,7 +137,7 @@ def _points(documents: DataFrame, common: np.ndarray) -> DataFrame:
                 counts = np.bincount(text * GROUPS + group, minlength=len(batch) * GROUPS).reshape(-1, GROUPS)
                 order = np.lexsort((found, common[(found % np.uint64(SLOTS)).astype(np.int64)], text))
                 ordered = found[order].view(np.int64)
-                needed = n - (LIKE * n + 99) // 100 + 1
+                needed = n - (like * n + 99) // 100 + 1
                 yield pd.DataFrame(
                     {
                         "doc_id": frame["doc_id"].iloc[first : first + len(batch)].to_numpy(),
@@ -138,9 +146,10 @@ def _points(documents: DataFrame, common: np.ndarray) -> DataFrame:
                         "b": (sums[1][starts[1:]] - sums[1][starts[:-1]]).view(np.int64),
                         "counts": [c.tobytes() for c in np.minimum(counts, 255).astype(np.uint8)],
                         "elements": [ordered[s : s + k] for s, k in zip(starts, np.minimum(needed, n))],
-                        "finer": [_finer_point(found[s:e]) for s, e in zip(starts, starts[1:])],
+                        "finer": [_finer_point(found[s:e], like) for s, e in zip(starts, starts[1:])],
                         "levels": [
-                            sorted({_finer_groups(m), _finer_groups((LIKE * m + 99) // 100)}) for m in n.tolist()
+                            sorted({_finer_groups(m, like), _finer_groups((like * m + 99) // 100, like)})
+                            for m in n.tolist()
                         ],
                     }
                 )
@@ -150,16 +159,16 @@ def _points(documents: DataFrame, common: np.ndarray) -> DataFrame:
     return documents.select("doc_id", "text").mapInPandas(describe, kinds)
 
 
-def _may_be_like(n: np.ndarray, m: np.ndarray, apart: np.ndarray) -> np.ndarray:
+def _may_be_like(n: np.ndarray, m: np.ndarray, apart: np.ndarray, like: int = LIKE) -> np.ndarray:
     """Whether sets of sizes ``n`` and ``m`` can be similar if their points lie ``apart``.
 
     The summed minima of two points are half of their sizes less the distance between them.
     """
     overlap = (n + m - apart) / 2
-    return 100 * overlap >= LIKE * (n + m - overlap)
+    return 100 * overlap >= like * (n + m - overlap)
 
 
-def tree_links(n: np.ndarray, points: np.ndarray) -> Iterator[tuple[int, int]]:
+def tree_links(n: np.ndarray, points: np.ndarray, like: int = LIKE) -> Iterator[tuple[int, int]]:
     """Links that join all points that may be similar, as many as it takes and no more."""
     order = np.lexsort((*points.T[:3], n))
     n, points = n[order], points[order].astype(np.int32)
@@ -169,18 +178,18 @@ def tree_links(n: np.ndarray, points: np.ndarray) -> Iterator[tuple[int, int]]:
     label = np.arange(len(n))
     for leaf, start in enumerate(starts):
         overlap = np.minimum(upper[leaf], upper[leaf:]).sum(1)
-        possible = (190 * overlap >= LIKE * (least[leaf] + least[leaf:])) | (upper[leaf:].max(1) >= 255)
-        possible &= 100 * most[leaf] >= LIKE * least[leaf:]
+        possible = ((100 + like) * overlap >= like * (least[leaf] + least[leaf:])) | (upper[leaf:].max(1) >= 255)
+        possible &= 100 * most[leaf] >= like * least[leaf:]
         others = np.concatenate([np.arange(s, min(s + LEAF, len(n))) for s in starts[leaf:][possible]] or [np.zeros(0, int)])
         for i in range(start, min(start + LEAF, len(n))):
             far = others[label[others] != label[i]]
-            near = far[_may_be_like(n[i], n[far], np.abs(points[far] - points[i]).sum(1))]
+            near = far[_may_be_like(n[i], n[far], np.abs(points[far] - points[i]).sum(1), like)]
             for other, at in zip(*np.unique(label[near], return_index=True)):
                 yield int(order[i]), int(order[near[at]])
                 label[label == other] = label[i]
 
 
-def _candidates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _candidates(frames: Iterator[pd.DataFrame], like: int) -> Iterator[pd.DataFrame]:
     """Links between classes that share an element and may be similar; rows come sorted by element."""
     kept = None
     frames = iter(frames)
@@ -194,12 +203,12 @@ def _candidates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         end = len(rows) if frame is None else int(np.searchsorted(element, element[-1])) if len(rows) else 0
         kept, rows = (rows.iloc[end:] if frame is not None else None), rows.iloc[:end]
         if len(rows):
-            yield _block_links(rows)
+            yield _block_links(rows, like)
         if frame is None:
             return
 
 
-def _block_links(rows: pd.DataFrame) -> pd.DataFrame:
+def _block_links(rows: pd.DataFrame, like: int) -> pd.DataFrame:
     element, ids, n = (rows[c].to_numpy() for c in ("element", "doc_id", "n"))
     points = np.frombuffer(b"".join(rows["counts"]), dtype=np.uint8).reshape(-1, GROUPS)
     starts = np.flatnonzero(np.concatenate([[True], element[1:] != element[:-1]]))
@@ -209,18 +218,18 @@ def _block_links(rows: pd.DataFrame) -> pd.DataFrame:
     for step in range(1, min(SHORT_RUN, lengths.max())):
         i = np.flatnonzero(short[:-step] & (element[:-step] == element[step:]))
         apart = np.abs(points[i].astype(np.int16) - points[i + step]).sum(1)
-        i = i[_may_be_like(n[i], n[i + step], apart)]
+        i = i[_may_be_like(n[i], n[i + step], apart, like)]
         links.append(np.stack([ids[i], ids[i + step]], 1))
     for start, length in zip(starts[lengths > SHORT_RUN], lengths[lengths > SHORT_RUN]):
         run = slice(start, start + length)
-        links.append(ids[run][np.array(list(tree_links(n[run], points[run])), dtype=int).reshape(-1, 2)])
+        links.append(ids[run][np.array(list(tree_links(n[run], points[run], like)), dtype=int).reshape(-1, 2)])
     found = np.unique(np.sort(np.concatenate([*links, np.zeros((0, 2), dtype=np.int64)]), axis=1), axis=0)
     return pd.DataFrame({"a": found[:, 0], "b": found[:, 1]})
 
 
-def exact_links(texts: list[str]) -> np.ndarray:
+def exact_links(texts: list[str], length: int = SHINGLE, like: int = LIKE) -> np.ndarray:
     """For each text, the first that it is linked with, over one or several exact links."""
-    parts = [shingles(batch) for batch in batches(texts)]
+    parts = [shingles(batch, length) for batch in batches(texts)]
     sizes = np.cumsum([0] + [len(batch) for batch in batches(texts)])
     text = np.concatenate([t + first for (t, _), first in zip(parts, sizes)])
     _, element, times = np.unique(np.concatenate([f for _, f in parts]), return_inverse=True, return_counts=True)
@@ -238,7 +247,7 @@ def exact_links(texts: list[str]) -> np.ndarray:
         has[text[here], column[here] - first] = 1
         overlap += has @ has.T
     overlap = overlap.astype(np.int64)
-    linked = (100 * overlap >= LIKE * (n[:, None] + n[None] - overlap)) | np.eye(len(texts), dtype=bool)
+    linked = (100 * overlap >= like * (n[:, None] + n[None] - overlap)) | np.eye(len(texts), dtype=bool)
     label = np.arange(len(texts))
     while True:
         nearest = np.where(linked, label[None], len(texts)).min(1)
@@ -248,15 +257,16 @@ def exact_links(texts: list[str]) -> np.ndarray:
         label = nearest
 
 
-def _exact_star(members: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+def _exact_star(members: list[tuple[int, int, str]], length: int, like: int) -> list[tuple[int, int]]:
     """Each id with the first that it is linked with, but for those that are the first."""
     if len(members) < 2:
         return []
     ids = [doc_id for doc_id, _, _ in members]
-    return [(ids[i], ids[first]) for i, first in enumerate(exact_links([text for *_, text in members])) if i != first]
+    firsts = exact_links([text for *_, text in members], length, like)
+    return [(ids[i], ids[first]) for i, first in enumerate(firsts) if i != first]
 
 
-def _finer_links(members: list[tuple[int, int, bytes]]) -> list[tuple[int, int]]:
+def _finer_links(members: list[tuple[int, int, bytes]], like: int = LIKE) -> list[tuple[int, int]]:
     """Links that join all ids whose sets may be similar by their finer points.
 
     The longest points have twice as many coordinates as the others at most. Those are folded.
@@ -266,11 +276,17 @@ def _finer_links(members: list[tuple[int, int, bytes]]) -> list[tuple[int, int]]
     ids, n, points = zip(*members)
     groups = min(map(len, points))
     folded = np.stack([np.frombuffer(p, dtype=np.uint8).reshape(-1, groups).sum(0, dtype=np.int32) for p in points])
-    return [(ids[i], ids[j]) for i, j in tree_links(np.array(n), folded)]
+    return [(ids[i], ids[j]) for i, j in tree_links(np.array(n), folded, like)]
 
 
 def _compared(
-    members: DataFrame, keys: list[str], cost: Column, part: int, contents: DataFrame, links: Callable[[list], list]
+    members: DataFrame,
+    keys: list[str],
+    cost: Column,
+    part: int,
+    contents: DataFrame,
+    links: Callable[[list], list],
+    like: int,
 ) -> DataFrame:
     """The ``links`` within each group of ``members``, which have ``node``, ``n`` and the ``keys`` of a group.
 
@@ -283,7 +299,7 @@ def _compared(
     smaller = parts.select(*keys, F.col("part").alias("one"), F.col("most").alias("most_of_one"))
     larger = parts.select(*keys, F.col("part").alias("two"), F.col("least").alias("least_of_two"))
     pairs = smaller.join(larger, keys).filter(
-        (F.col("one") <= F.col("two")) & (100 * F.col("most_of_one") >= LIKE * F.col("least_of_two"))
+        (F.col("one") <= F.col("two")) & (100 * F.col("most_of_one") >= like * F.col("least_of_two"))
     )
     sides = pairs.select(*keys, "one", "two", F.explode(F.array_distinct(F.array("one", "two"))).alias("part"))
     units = contents.join(members, F.col("doc_id") == F.col("node")).join(sides, [*keys, "part"])
@@ -306,41 +322,45 @@ def _compared(
     return dealt.mapInPandas(compare, "a long, b long")
 
 
-def _refined(candidates: DataFrame, classes: DataFrame) -> DataFrame:
+def _refined(candidates: DataFrame, classes: DataFrame, like: int) -> DataFrame:
     """Candidate groups in which long texts are joined by their finer points only."""
     sized = candidates.join(classes.select("doc_id", "n", "levels"), F.col("node") == F.col("doc_id"))
     members = stored(sized.select("node", "component", "n", F.explode("levels").alias("level")))
     short = members.filter(F.col("level") == GROUPS).select(F.col("node").alias("a"), F.col("component").alias("b"))
     long = members.filter(F.col("level") > GROUPS)
     points = classes.filter(F.octet_length("finer") > 0).select("doc_id", F.col("finer").alias("content"))
+    links = partial(_finer_links, like=like)
     return components(
-        short.union(_compared(long, ["component", "level"], F.col("n"), POINTS_PART, points, _finer_links))
+        short.union(_compared(long, ["component", "level"], F.col("n"), POINTS_PART, points, links, like))
     )
 
 
-def _verified(documents: DataFrame, candidates: DataFrame, sizes: DataFrame) -> DataFrame:
+def _verified(documents: DataFrame, candidates: DataFrame, sizes: DataFrame, length: int, like: int) -> DataFrame:
     """Exact links between the classes of each candidate group."""
     members = candidates.join(sizes, F.col("node") == F.col("doc_id")).select("node", "component", "n")
     known = bit_set(candidates.select(F.xxhash64("node").alias("key")), "key", FILTER_BITS)
     likely = documents.filter(may_contain(known, F.xxhash64("doc_id"), FILTER_BITS))
     texts = likely.select("doc_id", F.col("text").alias("content"))
-    return _compared(members, ["component"], F.col("n") + CLASS_COST, PART, texts, _exact_star)
+    links = partial(_exact_star, length=length, like=like)
+    return _compared(members, ["component"], F.col("n") + CLASS_COST, PART, texts, links, like)
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, length: int = SHINGLE, like: int = LIKE) -> DataFrame:
     """Per row: ``doc_id, n_shingles, component_id``, the smallest id reachable by links.
 
+    Documents are linked if their sets of shingles of ``length`` words have a similarity of
+    ``like`` hundredths, 50 to 100, or more.
     Texts without words, NULL included, have no shingles and no links. Rows that repeat an id
     count as one document with links of each. A row without id has no component.
     """
-    points = stored(_points(documents, _common_slots(documents)))
+    points = stored(_points(documents, _common_slots(documents, length), length, like))
     with_id = points.filter(F.col("doc_id").isNotNull() & (F.col("n") > 0))
     first = F.min(F.struct("doc_id", "n", "counts", "elements", "finer", "levels")).alias("first")
     classes = stored(with_id.groupBy("a", "b").agg(first).select("a", "b", "first.*"))
     shared = classes.select("doc_id", "n", "counts", F.explode("elements").alias("element"))
     blocks = shared.repartition("element").sortWithinPartitions("element", "n")
-    candidates = components(blocks.mapInPandas(_candidates, "a long, b long"))
-    links = _verified(documents, _refined(candidates, classes), classes.select("doc_id", "n"))
+    candidates = components(blocks.mapInPandas(partial(_candidates, like=like), "a long, b long"))
+    links = _verified(documents, _refined(candidates, classes, like), classes.select("doc_id", "n"), length, like)
     linked = components(links)
     of_class = classes.select("a", "b", F.col("doc_id").alias("first_id")).join(
         linked, F.col("first_id") == F.col("node"), "left"
@@ -355,13 +375,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, length: int = SHINGLE, like: int = LIKE) -> DataFrame:
     """The row of each linked group with the smallest id, unchanged, and all rows without links.
 
     The list of the others is stored first, so Spark knows its size and shuffles the texts only
     if it is long.
     """
-    groups = near_duplicates(documents)
+    groups = near_duplicates(documents, length, like)
     others = groups.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_id")).distinct()
     others = stored(others)
     return documents.join(others, documents["doc_id"] == others["_id"], "left_anti")

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from buzzline.llm import decontamination, jobs, mixing, near_duplicates, shards, toxicity
 from buzzline.llm.stored import stored
 
+# Training suffers from copies with scattered edits too, so the limits are wider than the usual ones.
+SHINGLE_WORDS = 5
+SIMILARITY = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labelled ones, scores below one half."""
@@ -19,8 +23,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """One document of each group that shares four fifths of its shingles of five words."""
+    return near_duplicates.drop_near_duplicates(docs, SHINGLE_WORDS, SIMILARITY)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

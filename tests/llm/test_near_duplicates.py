@@ -8,22 +8,23 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from buzzline.llm import near_duplicates as nd
 from tests.llm.conftest import random_text
 
 
-def shingle_set(text: str | None) -> frozenset:
+def shingle_set(text: str | None, length: int = 3) -> frozenset:
     lower = "".join(c.lower() if c < "\x80" else c for c in text or "")
     w = re.findall(r"[^\x20\x09-\x0D]+", lower)
-    return frozenset(tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))) if w else frozenset()
+    return frozenset(tuple(w[i : i + length]) for i in range(max(1, len(w) - length + 1))) if w else frozenset()
 
 
-def all_pairs(texts: list[str | None]) -> list[int]:
-    sets = [shingle_set(t) for t in texts]
+def all_pairs(texts: list[str | None], length: int = 3, like: int = 90) -> list[int]:
+    sets = [shingle_set(t, length) for t in texts]
     label = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and sets[j] and 100 * len(a & sets[j]) >= 90 * len(a | sets[j]) and label[i] != label[j]:
+            if a and sets[j] and 100 * len(a & sets[j]) >= like * len(a | sets[j]) and label[i] != label[j]:
                 low, high = sorted((label[i], label[j]))
                 label = [low if x == high else x for x in label]
     return label
@@ -49,11 +50,12 @@ def copies(texts) -> list[str | None]:
     return [*texts, *made, *made[:5]]
 
 
-def test_equals_comparison_of_all_pairs(spark, copies):
+@pytest.mark.parametrize("length, like", [(3, 90), (5, 80)])
+def test_equals_comparison_of_all_pairs(spark, copies, length, like):
     documents = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string").repartition(5)
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in nd.near_duplicates(documents).collect()}
-    want = all_pairs(copies)
-    assert got == {i: (len(shingle_set(t)), want[i]) for i, t in enumerate(copies)}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in nd.near_duplicates(documents, length, like).collect()}
+    want = all_pairs(copies, length, like)
+    assert got == {i: (len(shingle_set(t, length)), want[i]) for i, t in enumerate(copies)}
 
 
 def test_tree_links_join_all_that_may_be_similar():
@@ -89,3 +91,11 @@ def test_drop_keeps_one_of_each_group(spark, documents, nothing):
     assert kept.columns == documents.columns
     assert kept.count() == documents.count() - 2
     assert nd.near_duplicates(nothing).count() == 0
+
+
+def test_training_data_keeps_no_copies_with_scattered_edits(spark):
+    words = [f"w{i}" for i in range(200)]
+    edited = [f"e{i}" if i % 50 == 25 else w for i, w in enumerate(words)]
+    documents = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert nd.drop_near_duplicates(documents).count() == 2
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()] == [1]
