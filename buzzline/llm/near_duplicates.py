@@ -2,7 +2,8 @@
 
 Documents with equal sets are one class and meet the others once. Two similar sets share an
 element among the first few of each in any common order, so classes are dealt to blocks by those
-elements, with elements that many documents have put last. Within a block:
+elements, with elements that many documents have put last. If very many share an element, they
+are cut into parts, and each two parts meet in a block of their own. Within a block:
 
 1. An element falls into one of ``GROUPS`` groups by its hash; how many of a class's elements
    are in each group makes it a point in space. The sum of the smaller coordinates of two points
@@ -37,9 +38,13 @@ SHINGLE = 3
 LIKE = 90
 GROUPS = 64
 SLOTS = 1 << 17
-# Runs of a shared element up to this length are compared row by row, longer ones in a tree.
+# Blocks up to this length are compared row by row, longer ones in a tree.
 SHORT_RUN = 16
 LEAF = 64
+# Classes that share an element are cut into parts of about so many, two of which meet in a block.
+# How many share it is estimated from one class in SAMPLE.
+RUN_PART = 1 << 15
+SAMPLE = 64
 # Candidate groups are compared in parts of about so many elements, each class counting for
 # CLASS_COST more, so that neither long texts nor many short ones fill a task's memory.
 PART = 1_000_000
@@ -181,6 +186,8 @@ def tree_links(n: np.ndarray, points: np.ndarray, like: int = LIKE) -> Iterator[
         possible = ((100 + like) * overlap >= like * (least[leaf] + least[leaf:])) | (upper[leaf:].max(1) >= 255)
         possible &= 100 * most[leaf] >= like * least[leaf:]
         others = np.concatenate([np.arange(s, min(s + LEAF, len(n))) for s in starts[leaf:][possible]] or [np.zeros(0, int)])
+        if (label[others] == label[start]).all():
+            continue
         for i in range(start, min(start + LEAF, len(n))):
             far = others[label[others] != label[i]]
             near = far[_may_be_like(n[i], n[far], np.abs(points[far] - points[i]).sum(1), like)]
@@ -189,8 +196,26 @@ def tree_links(n: np.ndarray, points: np.ndarray, like: int = LIKE) -> Iterator[
                 label[label == other] = label[i]
 
 
+def _blocks(classes: DataFrame) -> DataFrame:
+    """``doc_id, n, counts, block``: classes that share one of their first elements share a block.
+
+    A block has about twice ``RUN_PART`` rows at most, however many classes share an element.
+    """
+    elements = classes.select("doc_id", F.explode("elements").alias("element"))
+    sampled = elements.filter(F.xxhash64("doc_id") % SAMPLE == 0).groupBy("element").count()
+    parts = F.ceil(F.col("count") * SAMPLE / RUN_PART).cast("int")
+    long = stored(sampled.select(F.col("element").alias("long"), parts.alias("parts")).filter("parts > 2"))
+    shared = classes.select("doc_id", "n", "counts", F.explode("elements").alias("element"))
+    own = F.pmod(F.xxhash64("doc_id", F.lit("part")), "parts").cast("int")
+    others = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), own)
+    met = F.transform(others, lambda other: F.xxhash64("element", F.least(own, other), F.greatest(own, other)))
+    block = F.when(F.col("parts").isNull(), F.array("element")).otherwise(met)
+    dealt = shared.join(F.broadcast(long), F.col("element") == F.col("long"), "left")
+    return dealt.select("doc_id", "n", "counts", F.explode(block).alias("block"))
+
+
 def _candidates(frames: Iterator[pd.DataFrame], like: int) -> Iterator[pd.DataFrame]:
-    """Links between classes that share an element and may be similar; rows come sorted by element."""
+    """Links between classes that share a block and may be similar; rows come sorted by block."""
     kept = None
     frames = iter(frames)
     while True:
@@ -198,9 +223,9 @@ def _candidates(frames: Iterator[pd.DataFrame], like: int) -> Iterator[pd.DataFr
         rows = pd.concat([x for x in (kept, frame) if x is not None]) if kept is not None or frame is not None else None
         if rows is None:
             return
-        element = rows["element"].to_numpy()
+        block = rows["block"].to_numpy()
         # The last run may go on in the next frame.
-        end = len(rows) if frame is None else int(np.searchsorted(element, element[-1])) if len(rows) else 0
+        end = len(rows) if frame is None else int(np.searchsorted(block, block[-1])) if len(rows) else 0
         kept, rows = (rows.iloc[end:] if frame is not None else None), rows.iloc[:end]
         if len(rows):
             yield _block_links(rows, like)
@@ -209,14 +234,14 @@ def _candidates(frames: Iterator[pd.DataFrame], like: int) -> Iterator[pd.DataFr
 
 
 def _block_links(rows: pd.DataFrame, like: int) -> pd.DataFrame:
-    element, ids, n = (rows[c].to_numpy() for c in ("element", "doc_id", "n"))
+    block, ids, n = (rows[c].to_numpy() for c in ("block", "doc_id", "n"))
     points = np.frombuffer(b"".join(rows["counts"]), dtype=np.uint8).reshape(-1, GROUPS)
-    starts = np.flatnonzero(np.concatenate([[True], element[1:] != element[:-1]]))
-    lengths = np.diff(np.concatenate([starts, [len(element)]]))
+    starts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
+    lengths = np.diff(np.concatenate([starts, [len(block)]]))
     links = []
     short = np.repeat(lengths <= SHORT_RUN, lengths)
     for step in range(1, min(SHORT_RUN, lengths.max())):
-        i = np.flatnonzero(short[:-step] & (element[:-step] == element[step:]))
+        i = np.flatnonzero(short[:-step] & (block[:-step] == block[step:]))
         apart = np.abs(points[i].astype(np.int16) - points[i + step]).sum(1)
         i = i[_may_be_like(n[i], n[i + step], apart, like)]
         links.append(np.stack([ids[i], ids[i + step]], 1))
@@ -357,8 +382,7 @@ def near_duplicates(documents: DataFrame, length: int = SHINGLE, like: int = LIK
     with_id = points.filter(F.col("doc_id").isNotNull() & (F.col("n") > 0))
     first = F.min(F.struct("doc_id", "n", "counts", "elements", "finer", "levels")).alias("first")
     classes = stored(with_id.groupBy("a", "b").agg(first).select("a", "b", "first.*"))
-    shared = classes.select("doc_id", "n", "counts", F.explode("elements").alias("element"))
-    blocks = shared.repartition("element").sortWithinPartitions("element", "n")
+    blocks = _blocks(classes).repartition("block").sortWithinPartitions("block", "n")
     candidates = components(blocks.mapInPandas(partial(_candidates, like=like), "a long, b long"))
     links = _verified(documents, _refined(candidates, classes, like), classes.select("doc_id", "n"), length, like)
     linked = components(links)

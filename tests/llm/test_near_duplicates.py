@@ -50,14 +50,28 @@ def copies(texts) -> list[str | None]:
     return [*texts, *made, *made[:5]]
 
 
-@pytest.mark.parametrize("length, like", [(3, 90), (5, 80)])
-def test_equals_comparison_of_all_pairs(spark, copies, length, like):
+@pytest.mark.parametrize("length, like, run_part", [(3, 90, nd.RUN_PART), (5, 80, 4)])
+def test_equals_comparison_of_all_pairs(spark, copies, monkeypatch, length, like, run_part):
+    monkeypatch.setattr(nd, "RUN_PART", run_part)
+    monkeypatch.setattr(nd, "SAMPLE", 1)
     documents = spark.createDataFrame(list(enumerate(copies)), "doc_id long, text string").repartition(5)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in nd.near_duplicates(documents, length, like).collect()}
     want = all_pairs(copies, length, like)
     assert got == {i: (len(shingle_set(t, length)), want[i]) for i, t in enumerate(copies)}
 
 
+def test_blocks_stay_small_when_all_classes_share_an_element(spark, monkeypatch):
+    monkeypatch.setattr(nd, "RUN_PART", 50)
+    monkeypatch.setattr(nd, "SAMPLE", 1)
+    rows = [(i, 9, b"", [7, 1_000 + i // 2]) for i in range(600)]
+    classes = spark.createDataFrame(rows, "doc_id long, n long, counts binary, elements array<long>")
+    blocks = {}
+    for row in nd._blocks(classes).collect():
+        blocks.setdefault(row.block, set()).add(row.doc_id)
+    assert max(map(len, blocks.values())) < 200
+    assert {(i, j) for ids in blocks.values() for i in ids for j in ids} == {(i, j) for i in range(600) for j in range(600)}
+
+
 def test_tree_links_join_all_that_may_be_similar():
     rng = np.random.default_rng(1)
     centres = rng.poisson(6, (12, nd.GROUPS))
