@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from buzzline.plans import trends
-from buzzline.sources.extracts import read_daily_extracts, read_overall_extracts
+from buzzline.sources.extracts import load_extracts, read_daily_extracts, read_overall_extracts
 from buzzline.sources.tables import TREND_SERIES, read_declared
 
 
@@ -73,3 +73,26 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
         ("pear", "2020-01-01", "2", True),
         ('pie, "hot"', "2020-01-01", "3", False),
     }
+
+
+def test_extracts_with_a_bad_row_are_left_out_whole_and_reported(spark, tmp_path):
+    # Made-up extracts: one in two files of which the second has a bad day, one with a bad value.
+    landing, january = tmp_path / "landing", "geo=US/window_start=2020-01-01"
+    _write(landing / f"daily/{january}/a.csv", "date,apple,isPartial\n2020-01-01,1,False\n2020-01-02,,False\n")
+    _write(landing / f"daily/{january}/b.csv", 'isPartial,"pear, ripe",date\nFalse,2,2020-01-01\n')
+    _write(landing / f"daily/{january}/c.csv", 'isPartial,"pear, ripe",date\r\nFalse,3,2020-01-32\r\n\r\nFalse,3,\r\n')
+    _write(landing / "daily/geo=GB/window_start=2020-01-01/a.csv", "apple,date,isPartial\n7,2020-01-01,False\n")
+    _write(landing / "overall/geo=US/timeframe=2020-01-01 2020-03-31/a.csv", "date,apple,isPartial\n2020-01-01,<1,False\n")
+    _write(landing / "overall/geo=a+b%3A/timeframe=2020-01-01%202020-03-31/a.csv", "date, apple ,isPartial\n2020-01-01,5,True\n")
+    loaded = load_extracts(spark, str(landing), str(tmp_path / "table"))
+    got = {(r.kind, r.keyword, r.geo, r.timeframe, str(r.date), r.value) for r in loaded.rows.collect()}
+    assert loaded.rows.count() == 4 and got == {
+        ("daily", "apple", "US", "2020-01-01", "2020-01-01", 1),
+        ("daily", "apple", "US", "2020-01-01", "2020-01-02", None),
+        ("daily", "apple", "GB", "2020-01-01", "2020-01-01", 7),
+        ("overall", " apple ", "a+b:", "2020-01-01 2020-03-31", "2020-01-01", 5),
+    }
+    assert sorted(map(tuple, loaded.left_out.collect())) == [
+        ("daily", "pear, ripe", "US", "2020-01-01", 3, 2, "2020-01-32", "3"),
+        ("overall", "apple", "US", "2020-01-01 2020-03-31", 1, 1, "2020-01-01", "<1"),
+    ]
