@@ -113,7 +113,7 @@ class IncrementalLinker:
             seconds_to_day("created_secs").alias("post_day"),
             label.alias("landing"),
         )
-        comments = clean_comments(comments_raw).select(
+        comments = clean_comments(comments_raw).filter(F.col("post_id") != "").select(
             "post_id",
             F.col("body").alias("comment_body"),
             F.col("created_secs").alias("comment_secs"),
