@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from buzzline import exports
 from buzzline.functions import seconds_to_month
-from buzzline.plans import analysis, forum, linking, market, text, topics, trends
+from buzzline.plans import analysis, change_points, forum, linking, market, subtrends, text, topics, trends
 from buzzline.plans.incremental import IncrementalLinker
 from buzzline.session import fresh_dir
 from buzzline.sources.tables import load
@@ -336,3 +336,30 @@ def subtrends_vs_market_volatility(spark: SparkSession, root: str) -> DataFrame:
     return analysis.subtrends_vs_market_volatility(
         _series(spark, root), _comments(spark, root), load(spark, root, "market_prices")
     )
+
+
+def market_reaction_to_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """How far market prices moved across each burst of comments."""
+    return market.reaction_to_bursts(_comments(spark, root), load(spark, root, "market_prices"))
+
+
+def subtrends_leading_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Communities and keywords whose mentions foretell the next day's market volatility."""
+    return analysis.subtrends_leading_volatility(
+        _series(spark, root), _comments(spark, root), load(spark, root, "market_prices")
+    )
+
+
+def rising_terms_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Terms that a community uses far more in a week than in the four before."""
+    return subtrends.rising_terms_weekly(_comments(spark, root))
+
+
+def subtrend_phrases_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases that a community uses often in a month, and whether they are tracked."""
+    return subtrends.subtrend_phrases_monthly(_series(spark, root), _comments(spark, root))
+
+
+def trend_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Each series cut where its interest moved to a new level."""
+    return change_points.trend_change_points(_series(spark, root), _daily(spark, root), _overall(spark, root))

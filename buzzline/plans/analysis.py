@@ -12,8 +12,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from buzzline.functions.student import two_sided_p
+from buzzline.operators.ordering import ordered
 from buzzline.plans import forum, market, text, trends
 from buzzline.session import shared_dir
+from buzzline.sinks.tables import stored
 
 # Lags, in days, between forum activity and search interest.
 MIN_LAG = -7
@@ -161,6 +164,70 @@ def subtrends_vs_market_volatility(series: DataFrame, comments_raw: DataFrame, p
     return found.select("community", F.col("term_key").alias("keyword"), "lag_days", "n_days", "corr")
 
 
+def subtrends_leading_volatility(series: DataFrame, comments_raw: DataFrame, prices: DataFrame) -> DataFrame:
+    """Do a community's mentions of a keyword foretell market volatility beyond the day before?
+
+    For every community and keyword that it mentions, the next day's volatility is fitted by least
+    squares to a constant, the day's volatility and the day's mentions. Columns: community,
+    keyword, n_days, effect (the factor of the mentions), t_value, p_value and q_value, the
+    p-value corrected for the number of pairs tested (Benjamini-Hochberg). They are NULL if there
+    are fewer than four days, if the fit isn't unique or if it leaves no error.
+
+    A fit needs only sums of products. Days without a mention add nothing to those with mentions,
+    so no row is made for them, and the others are the same for all pairs.
+    """
+    base = text.mention_base(comments_raw)
+    x = _community_mentions(base, series)
+    swings = market.volatility_daily(prices).groupBy("day").agg(F.avg("volatility").alias("y"))
+    following = swings.select(F.date_sub("day", 1).alias("day"), F.col("y").alias("next_y"))
+    # At most one row for each day of the calendar.
+    days = stored(swings.join(following, "day").withColumnRenamed("day", "d").join(day_range(base), "d"))
+    n_days, mean_y, mean_next = days.agg(F.count(F.lit(1)), F.avg("y"), F.avg("next_y")).first()
+    centred = days.select(
+        "d", (F.col("y") - F.lit(mean_y)).alias("u"), (F.col("next_y") - F.lit(mean_next)).alias("v")
+    )
+    products = [F.col(a) * F.col(b) for a, b in ("uu", "uv", "vv")]
+    uu, uv, vv = (F.lit(total or 0.0) for total in centred.agg(*map(F.sum, products)).first())
+
+    def total(product: Column) -> Column:
+        return F.coalesce(F.sum(product), F.lit(0.0))
+
+    sums = x.join(F.broadcast(centred), "d", "left").groupBy("community", "term_key").agg(
+        total(F.when(F.col("u").isNotNull(), F.col("x"))).alias("x"),
+        total(F.when(F.col("u").isNotNull(), F.col("x") * F.col("x"))).alias("xx_raw"),
+        total(F.col("x") * F.col("u")).alias("xu"),
+        total(F.col("x") * F.col("v")).alias("xv"),
+    )
+    n, xu, xv = F.lit(n_days), F.col("xu"), F.col("xv")
+    sums = sums.withColumn("xx", F.col("xx_raw") - F.try_divide(F.col("x") * F.col("x"), n))
+    sums = sums.withColumn("det", uu * F.col("xx") - xu * xu)
+    sums = sums.withColumn("c", F.try_divide(uu * xv - xu * uv, F.col("det")))
+    sums = sums.withColumn("error", vv - F.try_divide(F.col("xx") * uv - xu * xv, F.col("det")) * uv - F.col("c") * xv)
+    # Rounding leaves about this share of a sum where there should be nothing.
+    nothing = 1e-11
+    fits = (n >= 4) & (F.col("xx") > nothing * F.col("xx_raw")) & (F.col("det") > nothing * uu * F.col("xx")) & (
+        F.col("error") > nothing * vv
+    )
+    t_value = F.try_divide(F.col("c"), F.sqrt(F.try_divide(F.col("error") * uu, (n - 3) * F.col("det"))))
+    fitted = sums.select(
+        "community",
+        F.col("term_key").alias("keyword"),
+        n.cast("bigint").alias("n_days"),
+        F.when(fits, F.col("c")).alias("effect"),
+        F.when(fits, t_value).alias("t_value"),
+    ).withColumn("p_value", two_sided_p(F.col("t_value"), n - 3))
+    return _with_q_values(fitted)
+
+
+def _with_q_values(tests: DataFrame) -> DataFrame:
+    """``tests`` with ``q_value``: the least ``p_value * m / rank`` from a row's rank on, at most 1."""
+    ranks = ordered(tests.withColumn("untested", F.col("p_value").isNull()), "untested", "p_value")
+    m = ranks.rows.agg(F.count("p_value")).first()[0]
+    found = ranks.least_from_here(F.col("p_value") * m / F.col("rank"), "q_value")
+    q_value = F.when(F.col("p_value").isNotNull(), F.least("q_value", F.lit(1.0)))
+    return found.select(*tests.columns, q_value.alias("q_value"))
+
+
 def interest_features(
     series: DataFrame, posts_raw: DataFrame, comments_raw: DataFrame, daily: DataFrame, overall: DataFrame
 ) -> DataFrame:

@@ -89,12 +89,17 @@ def keyword_mentions_daily(series: DataFrame, comments_raw: DataFrame) -> DataFr
     )
 
 
-def _comment_terms(comments_raw: DataFrame) -> DataFrame:
-    """Current timed comments whose text is still there, as community, year_month and terms."""
+def term_comments(comments_raw: DataFrame) -> DataFrame:
+    """Current timed comments whose text is still there: id, community, created_secs, terms."""
     kept = current_timed_comments(comments_raw).filter(
         F.col("body").isNotNull() & ~F.col("body").isin(REMOVED_TEXT, DELETED_TEXT)
     )
-    return kept.select("community", seconds_to_month("created_secs").alias("year_month"), terms("body").alias("terms"))
+    return kept.select("id", "community", "created_secs", terms("body").alias("terms"))
+
+
+def _comment_terms(comments_raw: DataFrame) -> DataFrame:
+    """The terms of ``term_comments`` by community and year_month."""
+    return term_comments(comments_raw).select("community", seconds_to_month("created_secs").alias("year_month"), "terms")
 
 
 def top_terms_monthly(comments_raw: DataFrame, k: int = 20) -> DataFrame:

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLE_NAMES = ["forum_posts", "forum_comments", "trend_series", "trend_daily", "trend_overall"]
+TABLE_NAMES = ["forum_posts", "forum_comments", "trend_series", "trend_daily", "trend_overall", "market_prices"]
 
 
 def _norm(v):
