@@ -37,10 +37,10 @@ def _columns(names: list[str], declared: dict[str, str]) -> str:
 
 
 def posts_table(spark: SparkSession, path: str) -> CrawlTable:
-    table = BatchTable(spark, path, _columns(DEDUPED_POST_COLUMNS, FORUM_POSTS))
+    table = BatchTable(spark, path, _columns(DEDUPED_POST_COLUMNS, FORUM_POSTS), merge=current_posts)
     return CrawlTable(table, DEDUPED_POST_COLUMNS, current_posts)
 
 
 def comments_table(spark: SparkSession, path: str) -> CrawlTable:
-    table = BatchTable(spark, path, _columns(MERGED_COMMENT_COLUMNS, FORUM_COMMENTS))
+    table = BatchTable(spark, path, _columns(MERGED_COMMENT_COLUMNS, FORUM_COMMENTS), merge=current_comments)
     return CrawlTable(table, MERGED_COMMENT_COLUMNS, current_comments)

@@ -113,3 +113,28 @@ def test_whole_history_job_matches_expected_sql(spark, data_root):
 
     root = f"{data_root}/sf0.001"
     assert_same_rows(jobs.link_posts_comments_incremental(spark, root), root, linking_sql.LINK_POSTS_COMMENTS_INCREMENTAL)
+
+
+def test_snapshots_replace_old_batches_and_survive_a_stop(spark, tmp_path):
+    def rows(*pairs):
+        return spark.createDataFrame([*pairs], "k string, v long")
+
+    def latest(df):
+        return df.groupBy("k").agg(F.max("v").alias("v"))
+
+    def content(table, before=None):
+        return sorted(map(tuple, latest(table.read(before)).collect()))
+
+    table = BatchTable(spark, str(tmp_path / "t"), "k string, v long", merge=latest, snapshot_every=2)
+    for batch in range(9):
+        table.write(rows(("same", batch), (f"k{batch}", 0)), batch)
+        assert content(table) == sorted([("same", batch), *((f"k{i}", 0) for i in range(batch + 1))])
+    # Only the two newest snapshots are left, and a replay still sees the state before its batch.
+    assert sorted(p.name for p in (tmp_path / "t/_snapshots").glob("rows-*")) == ["rows-6", "rows-8"]
+    assert content(table, 8) == sorted([("same", 7), *((f"k{i}", 0) for i in range(8))])
+    files = table.read().inputFiles()
+    assert files and all("rows-8" in f or "batch=8" in f for f in files)
+    # A snapshot that was never marked doesn't count.
+    rows(("broken", 1)).write.parquet(str(tmp_path / "t/_snapshots/rows-9"))
+    assert ("broken", 1) not in content(BatchTable(spark, str(tmp_path / "t"), "k string, v long"))
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 18
