@@ -1,10 +1,13 @@
 """Score texts for toxicity with a factorization machine over hashed terms.
 
-Terms are the words of a text and their beginnings, which catches inflected and made-up forms.
-Each has a weight, and a short vector whose product with another term's is the weight of both
-occurring together; so an insult may count for more beside the mention of a group. Only terms
-that are commoner in toxic texts than chance allows take part, so long texts gain no score from
-their length.
+Terms are the words of a text and their beginnings, which catches inflected and made-up forms. All
+of them are hashed into a table of fixed size. Each place has a weight, and a short vector whose
+product with another's is the weight of both occurring together; so an insult may count for more
+beside the mention of a group.
+
+A term enters with a value that grows with the evidence about it: how far its share of toxic texts
+is from that of all texts, after adding ``PRIOR_TEXTS`` ordinary ones. Terms of a few texts thus have
+values near 0, and a long text gains no score from having many of them.
 """
 
 from __future__ import annotations
@@ -21,149 +24,130 @@ from buzzline.llm.hashing import NOT_ALPHANUMERIC, Words, batches
 
 FACTORS = 4
 BEGINNINGS = (4, 5, 6, 7)
+TABLE_BITS = 22
 # At most so many labelled rows are learned from, chosen by the hash of their text.
 TRAINING_ROWS = 20_000
-# A term is used if it is in so many toxic texts, so many standard deviations above chance.
-LEAST_TEXTS = 5
-LEAST_DEVIATIONS = 6.0
-MOST_TERMS = 5_000
-EPOCHS = 30
+PRIOR_TEXTS = 30
+# A smaller value couldn't change a score, so the term is left out.
+LEAST_VALUE = 0.01
+# Passes over the labelled texts: as many as make up so many texts, within these limits.
+LEARNED_TEXTS = 50_000
+PASSES = (4, 10)
+TEXTS_PER_STEP = 100
 LEARNING_RATE = 0.1
-DECAY = 1e-3
+# Pulls weights to 0 that the texts don't hold up.
+PENALTY = 1e-3
 
 
 @dataclass
 class Model:
-    """``terms`` are sorted hashes; ``vectors`` has a row per factor and a column per term."""
+    """``places`` in the table, sorted, and for each a column of ``values``: its weight, then its vector."""
 
     bias: float
-    terms: np.ndarray
-    weights: np.ndarray
-    vectors: np.ndarray
+    places: np.ndarray
+    values: np.ndarray
 
-    def odds(self, text: np.ndarray, term: np.ndarray, n: int) -> np.ndarray:
-        """Log-odds of ``n`` texts from the positions of their distinct terms."""
-        sums = np.stack([np.bincount(text, v[term], n) for v in self.vectors])
-        squares = np.bincount(text, (self.vectors**2).sum(0)[term], n)
-        return self.bias + np.bincount(text, self.weights[term], n) + 0.5 * ((sums**2).sum(0) - squares)
+    def __post_init__(self):
+        self.used = np.zeros(1 << TABLE_BITS, dtype=bool)
+        self.used[self.places] = True
 
+    def odds(self, texts: list[bytes]) -> np.ndarray:
+        """Log-odds of each text."""
+        text, place = terms(texts, self.used)
+        return self.bias + _sums(self.values[:, np.searchsorted(self.places, place)], text, len(texts))[0]
 
-def _hashes(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For words, then for each length of beginnings: the text's index and the term's hash."""
+
+def _sums(values: np.ndarray, text: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """What the terms of each of ``n`` texts add to its log-odds, and the sums of their vectors."""
+    weights, *vectors = (np.bincount(text, v, n) for v in values)
+    own = np.bincount(text, (values[1:] ** 2).sum(0), n)
+    return weights + 0.5 * (np.square(vectors).sum(0) - own), np.array(vectors)
+
+
+def terms(texts: list[bytes], used: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms of each text, or those in ``used`` places: the text's index and the place."""
     words = Words(texts, NOT_ALPHANUMERIC)
-    yield words.text, words.hashes()
-    for n in BEGINNINGS:
-        long = words.end - words.start > n
-        yield words.text[long], words.hashes(n)[long] ^ np.uint64(n)
-
-
-def known_terms(texts: list[bytes], terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct terms of each text that are in ``terms``: the text's index, the term's position."""
-    likely = np.zeros(1 << 20, dtype=bool)
-    likely[terms >> np.uint64(44)] = True
-    found = [np.zeros(0, dtype=np.int64)]
-    for text, term in _hashes(texts):
-        maybe = likely[term >> np.uint64(44)]
-        text, term = text[maybe], term[maybe]
-        at = np.minimum(np.searchsorted(terms, term), max(0, len(terms) - 1))
-        same = terms[at] == term if len(terms) else np.zeros(len(term), dtype=bool)
-        found.append(text[same] * len(terms) + at[same])
-    return np.divmod(np.unique(np.concatenate(found)), max(1, len(terms)))
-
-
-def _frequent(texts: list[str | None]) -> np.ndarray:
-    """The terms of at least ``LEAST_TEXTS`` texts, sorted."""
-    parts = [np.zeros(0, dtype=np.uint64)]
-    for batch in batches(texts):
-        hashes = list(_hashes(batch))
-        text, term = (np.concatenate(x) for x in zip(*hashes))
-        order = np.lexsort((term, text))
-        text, term = text[order], term[order]
-        parts.append(term[np.concatenate([[True], (text[1:] != text[:-1]) | (term[1:] != term[:-1])])[: len(term)]])
-    terms, counts = np.unique(np.concatenate(parts), return_counts=True)
-    return terms[counts >= LEAST_TEXTS]
-
-
-def _positions(texts: list[str | None], terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    first, found = 0, []
-    for batch in batches(texts):
-        text, term = known_terms(batch, terms)
-        found.append((text + first, term))
-        first += len(batch)
-    return tuple(np.concatenate(x) for x in zip(*found))
-
-
-def train(texts: list[str | None], toxic: np.ndarray, seed: int = 7) -> Model:
-    """Choose the terms, then fit the machine with adaptive gradient steps."""
+    found = []
+    for n in (None, *BEGINNINGS):
+        long = slice(None) if n is None else words.end - words.start > n
+        place = ((words.hashes(n) ^ np.uint64(n or 0))[long] >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+        text = words.text[long]
+        kept = slice(None) if used is None else used[place]
+        found.append(text[kept] << TABLE_BITS | place[kept])
+    together = np.unique(np.concatenate(found))
+    return together >> TABLE_BITS, together & ((1 << TABLE_BITS) - 1)
+
+
+def train(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> Model:
+    """Fit the machine to the places of each text's terms, with adaptive gradient steps."""
     share = float(np.clip(toxic.mean(), 0.01, 0.99))
-    bias = float(np.log(share / (1 - share)))
-    terms = _frequent([t for t, is_toxic in zip(texts, toxic) if is_toxic])
-    if not len(terms):
-        return Model(bias, terms, np.zeros(0), np.zeros((FACTORS, 0)))
-    text, term = _positions(texts, terms)
-    seen = np.bincount(term, minlength=len(terms))
-    deviations = (np.bincount(term, toxic[text], len(terms)) - share * seen) / np.sqrt(share * (1 - share) * seen)
-    chosen = np.sort(np.argsort(-deviations)[:MOST_TERMS])
-    chosen = chosen[deviations[chosen] >= LEAST_DEVIATIONS]
-    place = np.full(len(terms), -1)
-    place[chosen] = np.arange(len(chosen))
-    text, term = text[place[term] >= 0], place[term][place[term] >= 0]
+    bias, bias_speed = float(np.log(share / (1 - share))), 1e-2
+    lengths = np.array([len(t) for t in texts])
+    places, term = np.unique(np.concatenate(texts), return_inverse=True)
+    n_toxic = np.bincount(term, np.repeat(toxic, lengths), len(places))
+    n_other = np.bincount(term, minlength=len(places)) - n_toxic
+    odds = (n_toxic + PRIOR_TEXTS * share) / (n_other + PRIOR_TEXTS * (1 - share))
+    evidence = (np.log(odds) - bias) ** 2
+    counts = evidence >= LEAST_VALUE
+    kept = counts[term]
+    lengths = np.bincount(np.repeat(np.arange(len(texts)), lengths)[kept], minlength=len(texts))
+    starts = np.cumsum(lengths) - lengths
+    term, places, evidence = (np.cumsum(counts) - 1)[term[kept]], places[counts], evidence[counts]
 
     rng = np.random.default_rng(seed)
-    model = Model(bias, terms[chosen], np.zeros(len(chosen)), rng.normal(0, 0.05, (FACTORS, len(chosen))))
-    starts = np.searchsorted(text, np.arange(len(texts) + 1))
-    values = [model.weights, *model.vectors]
-    speed = np.full((FACTORS + 1, len(chosen)), 1e-2)
-    bias_speed = 1e-2
-    for _ in range(EPOCHS):
-        for batch in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // 200)):
-            lengths = starts[batch + 1] - starts[batch]
-            own = np.repeat(np.arange(len(batch)), lengths)
-            here = term[np.arange(lengths.sum()) + np.repeat(starts[batch] - np.cumsum(lengths) + lengths, lengths)]
-            error = 1 / (1 + np.exp(-np.clip(model.odds(own, here, len(batch)), -30, 30))) - toxic[batch]
-            slope = error[own]
-            others = [np.bincount(own, v[here], len(batch))[own] - v[here] for v in model.vectors]
-            for value, factor, pace in zip(values, [1.0, *others], speed):
-                gradient = np.bincount(here, slope * factor, len(chosen)) + DECAY * value
-                pace += gradient**2
-                value -= LEARNING_RATE * gradient / np.sqrt(pace)
+    values = np.concatenate([np.zeros((1, len(places))), rng.normal(0, 0.05, (FACTORS, len(places)))])
+    speed = np.full(values.shape, 1e-2)
+    for _ in range(int(np.clip(LEARNED_TEXTS // max(1, len(texts)), *PASSES))):
+        for batch in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // TEXTS_PER_STEP)):
+            own = np.repeat(np.arange(len(batch)), lengths[batch])
+            here, at = np.unique(np.concatenate([term[starts[i] : starts[i] + lengths[i]] for i in batch]), return_inverse=True)
+            entered = values[:, here] * evidence[here]
+            sums, vectors = _sums(entered[:, at], own, len(batch))
+            error = (1 / (1 + np.exp(-np.clip(bias + sums, -30, 30))) - toxic[batch]) / len(batch)
+            slopes = [error[own], *(error[own] * (v[own] - e[at]) for v, e in zip(vectors, entered[1:]))]
+            gradient = np.stack([np.bincount(at, slope, len(here)) for slope in slopes]) * evidence[here]
+            speed[:, here] += gradient**2
+            step = LEARNING_RATE / np.sqrt(speed[:, here])
+            moved = values[:, here] - step * gradient
+            values[:, here] = np.sign(moved) * np.maximum(np.abs(moved) - PENALTY * step, 0)
             bias_speed += error.sum() ** 2
-            model.bias -= LEARNING_RATE * error.sum() / np.sqrt(bias_speed)
-    return model
+            bias -= LEARNING_RATE * error.sum() / np.sqrt(bias_speed)
+    values = (values * evidence).astype(np.float32)
+    used = values.any(axis=0)
+    return Model(float(bias), places[used], values[:, used])
 
 
 def fit(labelled: DataFrame) -> Model:
     """A model from ``text`` and ``toxic`` (0 or 1; NULL is left out).
 
-    Up to ``TRAINING_ROWS`` rows are learned from, in one task; the model has up to
-    ``MOST_TERMS`` terms. Without labelled rows every text scores 0.
+    Up to ``TRAINING_ROWS`` rows are learned from. Their terms are found by many tasks; a single one
+    learns from these. Without labelled rows every text scores 0.
     """
-    rows = labelled.filter(F.col("toxic").isNotNull()).select("text", "toxic").withColumn("order", F.xxhash64("text"))
+    rows = labelled.filter(F.col("toxic").isNotNull()).select("text", "toxic", F.xxhash64("text").alias("order"))
+
+    def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = []
+            for batch in batches(frame["text"]):
+                text, place = terms(batch)
+                found += np.split(place.astype(np.int32), np.searchsorted(text, np.arange(1, len(batch))))
+            yield frame[["toxic", "order"]].assign(terms=[f.tobytes() for f in found])
 
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = [f for f in frames if len(f)]
         if seen:
             rows = pd.concat(seen).sort_values(["order", "toxic"])
-            model = train(rows["text"].tolist(), rows["toxic"].to_numpy(float))
-            yield pd.DataFrame(
-                {
-                    "bias": [model.bias],
-                    "terms": [model.terms.tobytes()],
-                    "weights": [model.weights.tobytes()],
-                    "vectors": [model.vectors.tobytes()],
-                }
-            )
-
-    bounded = rows.orderBy("order").limit(TRAINING_ROWS).coalesce(1)
-    found = bounded.mapInPandas(learn, "bias double, terms binary, weights binary, vectors binary").first()
+            model = train([np.frombuffer(t, dtype=np.int32) for t in rows["terms"]], rows["toxic"].to_numpy(float))
+            parts = {"places": [model.places.astype(np.int64).tobytes()], "table": [model.values.tobytes()]}
+            yield pd.DataFrame({"bias": [model.bias], **parts})
+
+    bounded = rows.orderBy("order").limit(TRAINING_ROWS)
+    known = bounded.mapInPandas(find, "toxic int, order long, terms binary").coalesce(1)
+    found = known.mapInPandas(learn, "bias double, places binary, table binary").first()
     if not found:
-        return Model(-30.0, np.zeros(0, dtype=np.uint64), np.zeros(0), np.zeros((FACTORS, 0)))
-    return Model(
-        found.bias,
-        np.frombuffer(found.terms, dtype=np.uint64),
-        np.frombuffer(found.weights),
-        np.frombuffer(found.vectors).reshape(FACTORS, -1),
-    )
+        return Model(-30.0, np.zeros(0, dtype=np.int64), np.zeros((FACTORS + 1, 0)))
+    places = np.frombuffer(found.places, dtype=np.int64)
+    return Model(found.bias, places, np.frombuffer(found.table, dtype=np.float32).reshape(FACTORS + 1, -1))
 
 
 def score(text: Column, model: Model) -> Column:
@@ -171,8 +155,8 @@ def score(text: Column, model: Model) -> Column:
 
     @F.pandas_udf("double")
     def scores(part: pd.Series) -> pd.Series:
-        odds = [model.odds(*known_terms(b, model.terms), len(b)) for b in batches(part)]
-        return pd.Series(1 / (1 + np.exp(-np.clip(np.concatenate([*odds, []]), -30, 30))))
+        odds = np.concatenate([*(model.odds(batch) for batch in batches(part)), []])
+        return pd.Series(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
     return scores(text)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +93,18 @@ def test_toxicity_is_learned_on_held_out_texts(spark, documents, nothing):
     assert toxicity.drop_toxic(documents, model).count() == documents.count()
     none = toxicity.fit(nothing.select("text", F.lit(1).alias("toxic")))
     assert documents.select(toxicity.score(F.col("text"), none).alias("s")).filter("s > 0.5").count() == 0
+
+
+def test_toxicity_learns_that_an_insult_needs_a_target(spark):
+    # Made-up texts: toxic if an insult meets the mention of a group, which most texts have.
+    rng, rows = random.Random(4), []
+    for i in range(2000):
+        words = [f"w{rng.randrange(500)}" for _ in range(rng.randrange(10, 60))]
+        group, insult = rng.random() < 0.7, rng.random() < 0.3
+        words += ["martians"] * group + ["blargh"] * insult
+        rows.append((i, " ".join(rng.sample(words, len(words))), int(group and insult), insult))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, insult boolean")
+    model = toxicity.fit(table.filter("doc_id >= 500"))
+    scored = table.filter("doc_id < 500 and insult").select("toxic", toxicity.score(F.col("text"), model).alias("score"))
+    right = {toxic: [(r.score >= 0.5) == bool(toxic) for r in scored.collect() if r.toxic == toxic] for toxic in (0, 1)}
+    assert all(len(r) > 30 and sum(r) >= 0.9 * len(r) for r in right.values())
