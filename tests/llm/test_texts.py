@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from buzzline.llm import fingerprints, licences, main_text, token_counts, toxicity
@@ -108,3 +110,38 @@ def test_toxicity_learns_that_an_insult_needs_a_target(spark):
     scored = table.filter("doc_id < 500 and insult").select("toxic", toxicity.score(F.col("text"), model).alias("score"))
     right = {toxic: [(r.score >= 0.5) == bool(toxic) for r in scored.collect() if r.toxic == toxic] for toxic in (0, 1)}
     assert all(len(r) > 30 and sum(r) >= 0.9 * len(r) for r in right.values())
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div style="overflow:hidden"><article>The whole text</article></div>',
+        '<div class="with-sidebar"><article>The whole text</article></div>',
+        '<div class="sidebar"><article>The whole text</article></div>',
+        '<article class="post comments-open">The whole text</article><article class="comment">No</article>',
+        "<article class=comment>The whole text</article>",
+        '<!doctype html><title>No</title><meta charset=utf-8><p class="social-science">The whole<p class=ad>no<p>text',
+        "<article><p title=it's>The whole</p><p>text isn't",
+        '<article><p title="no>The whole</p><p>text</article>',
+        '<div class="comment-list"><p>No</p></div><p hidden>no</p><p style="display: none">no</p>The whole text',
+        "<article><header>The whole</header><ARTICLE class=comment>no</ARTICLE><img class=ad>text</article><header>no</header>",
+    ],
+)
+def test_articles_are_not_lost(page):
+    assert main_text.main_text(page).removesuffix(" isn't") == "The whole text"
+
+
+def test_broken_markup_takes_linear_time():
+    started = time.monotonic()
+    for broken in ('<p title="x>', "<p a='", "<!--", '<div class="ad">', "<script>"):
+        main_text.main_text(broken * (1_000_000 // len(broken)))
+    assert time.monotonic() - started < 30
+
+
+def test_page_table_with_odd_rows(spark):
+    rows = [("<p>a", 1, 5, "u", "x"), (None, 2, 5, None, "x"), ("<p>a", 1, 5, "u", "x"), ("", None, 5, "v", "x")]
+    pages = spark.createDataFrame(rows, "html string, page_id long, n_chars int, url string, text string")
+    got = sorted(map(str, main_text.extract(pages).collect()))
+    want = [(1, "u", "a", 1), (1, "u", "a", 1), (2, None, "", 0), (None, "v", "", 0)]
+    assert got == sorted(str(Row("page_id", "url", "text", "n_chars")(*row)) for row in want)
+    assert main_text.extract(pages.limit(0)).count() == 0
