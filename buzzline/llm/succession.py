@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from buzzline.llm.stored import stored
 
-ROWS_PER_RANGE = 2000
+# Ranges for each shuffle partition of the session, however many rows there are.
+RANGES_PER_PARTITION = 4
 
 
 def _range_of(key: Column, bounds: Column, n_bounds: int) -> Column:
@@ -21,13 +22,13 @@ def _range_of(key: Column, bounds: Column, n_bounds: int) -> Column:
 def with_next(rows: DataFrame, order: str, columns: list[str]) -> DataFrame:
     """``rows`` with ``next_<column>`` from the row after it by ``order``; after the last comes the first.
 
-    Rows are dealt to ranges of about ``ROWS_PER_RANGE`` by quantiles of ``order``, and the
-    first rows of each range are also given to the range before, so every row meets its
-    successor and is shuffled once. NULL comes first; ties are ordered by ``columns``.
+    Rows are dealt to a fixed number of ranges by quantiles of ``order``, and the first rows of
+    each range are also given to the range before, so every row meets its successor and is
+    shuffled once. A range is sorted on disk if need be; the plan doesn't grow with the rows. NULL comes first; ties are ordered by ``columns``.
     """
     spark = rows.sparkSession
     key = F.coalesce(F.col(order).cast("bigint"), F.lit(-(1 << 63)))
-    n_ranges = max(rows.count() // ROWS_PER_RANGE, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_ranges = RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = F.split(F.lit(",".join(str(i / n_ranges) for i in range(n_ranges))), ",").cast("array<double>")
     quantiles = F.percentile_approx(key, shares, F.lit(max(10_000, 10 * n_ranges)))
     bounds = stored(rows.agg(F.array_sort(F.array_distinct(quantiles)).alias("bounds"))).scalar()
@@ -43,5 +44,5 @@ def with_next(rows: DataFrame, order: str, columns: list[str]) -> DataFrame:
     return (
         placed.select("*", *[F.lead(c).over(order_by).alias(f"next_{c}") for c in columns])
         .filter(~F.col("_place.guest"))
-        .drop("_key", "_range", "_place")
+        .drop("_key", "_bounds", "_range", "_place")
     )

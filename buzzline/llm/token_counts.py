@@ -7,6 +7,7 @@ at the end are the tokens.
 
 from __future__ import annotations
 
+import heapq
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 # Pre-tokens whose counts a worker remembers; then it starts anew.
 MOST_REMEMBERED = 500_000
 BATCH_CHARS = 1 << 21
+# Longer pre-tokens are merged one by one, by the places of their pairs.
+LONG_CHARS = 250
 
 
 @dataclass
@@ -92,6 +95,63 @@ def count_symbols(pre_tokens: list[str], merges: Merges) -> np.ndarray:
     return counts
 
 
+def _ranks(left: np.ndarray, right: np.ndarray, merges: Merges) -> tuple[np.ndarray, np.ndarray]:
+    """Rank and result of each pair of symbols; one rank beyond all others if they don't merge."""
+    pair = left << 32 | right
+    at = np.minimum(np.searchsorted(merges.pairs, pair), len(merges.pairs) - 1)
+    return np.where(merges.pairs[at] == pair, merges.ranks[at], len(merges.pairs)), merges.results[at]
+
+
+def count_long(pre_token: str, merges: Merges) -> int:
+    """How many tokens a long pre-token becomes.
+
+    The places of all pairs are kept by rank. A round touches only those of the lowest rank and
+    the pairs that their merges form, whose ranks are always higher.
+    """
+    symbol = merges.symbols[np.frombuffer(pre_token.encode("utf-8", "surrogatepass"), dtype=np.uint8)]
+    n = len(symbol)
+    # One more place at the end stands for the end, and for what lies before the start.
+    symbol = np.concatenate([symbol, [-1]])
+    after, before = np.arange(1, n + 2) % (n + 1), np.arange(-1, n) % (n + 1)
+    waiting: dict[int, list[np.ndarray]] = {}
+    ranks: list[int] = []
+
+    def add(places: np.ndarray) -> None:
+        places = places[(places < n) & (after[places] < n)]
+        rank = _ranks(symbol[places], symbol[after[places]], merges)[0]
+        order = np.argsort(rank, kind="stable")
+        found, starts = np.unique(rank[order], return_index=True)
+        for value, group in zip(found.tolist(), np.split(places[order], starts[1:])):
+            if value < len(merges.pairs):
+                if value not in waiting:
+                    heapq.heappush(ranks, value)
+                waiting.setdefault(value, []).append(group)
+
+    add(np.arange(n))
+    left = n
+    while ranks:
+        rank = heapq.heappop(ranks)
+        places = np.unique(np.concatenate(waiting.pop(rank)))
+        # Places whose symbol is gone, or has another neighbour by now, don't count.
+        places = places[(symbol[places] >= 0) & (after[places] < n)]
+        found, results = _ranks(symbol[places], symbol[after[places]], merges)
+        places, results = places[found == rank], results[found == rank]
+        if not len(places):
+            continue
+        # Of pairs that overlap, every second applies, from the left.
+        first = np.flatnonzero(np.concatenate([[True], after[places[:-1]] != places[1:]]))
+        run = np.repeat(first, np.diff([*first, len(places)]))
+        chosen = (np.arange(len(places)) - run) % 2 == 0
+        places, results = places[chosen], results[chosen]
+        gone = after[places]
+        symbol[places], symbol[gone] = results, -1
+        after[places] = after[gone]
+        before[after[places]] = places
+        left -= len(places)
+        add(np.unique(np.concatenate([places, before[places]])))
+    return left
+
+
 class Counter:
     """Counts tokens of texts and remembers the pre-tokens it has seen."""
 
@@ -110,7 +170,9 @@ class Counter:
             extra.append(len(pieces) - 1)
         new = list(set().union(*found) - self.known.keys())
         if new:
-            self.known.update(zip(new, count_symbols(new, self.merges).tolist()))
+            short = [token for token in new if len(token) <= LONG_CHARS]
+            self.known.update(zip(short, count_symbols(short, self.merges).tolist()))
+            self.known.update((token, count_long(token, self.merges)) for token in new if token not in self.known)
         counts = [sum(map(self.known.__getitem__, tokens)) + n for tokens, n in zip(found, extra)]
         if len(self.known) > MOST_REMEMBERED:
             self.known = {}
@@ -132,6 +194,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, limit: int) -> DataFrame:
 
     ``tokenizer`` is the path of a tokenizer file that the driver can read. Special tokens in a
     text count as one token each and none are added. A NULL text counts as empty and has none.
+    Repeated rows give repeated results.
     """
     merges = documents.sparkSession.sparkContext.broadcast(read_merges(tokenizer))
 

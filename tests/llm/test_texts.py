@@ -24,7 +24,9 @@ def test_token_counts_equal_the_library(documents, texts):
     got = {r.doc_id: (r.n_tokens, r.over_limit) for r in token_counts.count_tokens(documents, TOKENIZER, 1024).collect()}
     want = [len(library.encode(t or "", add_special_tokens=False).ids) for t in texts]
     assert got == {3 * i: (n, n > 1024) for i, n in enumerate(want)}
-    more = ["a<|endoftext|>b", "aaaa aaaaa", "it's\t\n  we'll  ", "日本語 😀😀", " " * 70]
+    rng = random.Random(6)
+    long_words = ["".join(rng.choice("etaoinshr") for _ in range(20_000)), "a" * 9999, "é" * 700, "?!" * 400]
+    more = [*long_words, "a<|endoftext|>b", "aaaa aaaaa", "it's\t\n  we'll  ", "日本語 😀😀", " " * 70]
     counted = token_counts.Counter(token_counts.read_merges(TOKENIZER)).count(more)
     assert counted == [len(library.encode(t, add_special_tokens=False).ids) for t in more]
 
@@ -45,10 +47,11 @@ def test_main_text(page, text):
 
 
 def test_next_row_is_found_across_ranges(documents, nothing, monkeypatch):
-    monkeypatch.setattr("buzzline.llm.succession.ROWS_PER_RANGE", 3)
+    monkeypatch.setattr("buzzline.llm.succession.RANGES_PER_PARTITION", 16)
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).collect()
     after = {r.doc_id: rows[(i + 1) % len(rows)].text for i, r in enumerate(rows)}
     linked = with_next(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "doc_id", ["text"])
+    assert linked.columns == ["doc_id", "text", "next_text"]
     assert {r.doc_id: r.next_text for r in linked.collect()} == after
     assert with_next(nothing, "doc_id", ["text"]).count() == 0
 
