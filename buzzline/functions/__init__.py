@@ -3,7 +3,6 @@
 from buzzline.functions.parsing import (
     MAX_EPOCH_SECONDS,
     bad_extract_row,
-    blank_as_null,
     epoch_seconds,
     interest_value,
     iso_day,
@@ -15,7 +14,6 @@ from buzzline.functions.parsing import (
 __all__ = [
     "MAX_EPOCH_SECONDS",
     "bad_extract_row",
-    "blank_as_null",
     "epoch_seconds",
     "interest_value",
     "iso_day",

@@ -29,11 +29,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def blank_as_null(c: Column | str) -> Column:
-    """The text, with '' read as NULL (a CSV export writes both the same way)."""
-    return F.nullif(_col(c), F.lit(""))
-
-
 def epoch_seconds(c: Column | str) -> Column:
     """Whole epoch seconds from text, or NULL.
 

@@ -26,24 +26,21 @@ def latest_first(ts: str = "retrieved_utc") -> Column:
     return F.coalesce(-F.unix_micros(F.col(ts)), F.lit(_LONG_MAX))
 
 
-def earliest_first(ts: str = "retrieved_utc") -> Column:
-    """Ordering field that puts the earliest timestamp first (NULL last)."""
-    return F.coalesce(F.unix_micros(F.col(ts)), F.lit(_LONG_MAX))
-
-
 def pick_first(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[Column | str],
     columns: Sequence[str],
 ) -> DataFrame:
     """One row per key: the row that sorts first by ``order`` (ascending, NULLs first).
 
-    ``columns`` are carried from the chosen row. Remaining ties are broken by the carried
-    columns themselves, so the choice is deterministic.
+    ``order`` has expressions, then names of carried columns. ``columns`` are carried from the
+    chosen row; those not named break the remaining ties, so the choice is deterministic. A
+    column that is both ordered by and carried takes part once, so long texts aren't doubled.
     """
-    ordering = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    carried = [F.col(c).alias(c) for c in columns if c not in keys]
+    ordering = [o.alias(f"_o{i}") for i, o in enumerate(order) if not isinstance(o, str)]
+    named = [o for o in order if isinstance(o, str) and o not in keys]
+    carried = [F.col(c).alias(c) for c in [*named, *(c for c in columns if c not in keys and c not in named)]]
     best = df.groupBy(*keys).agg(F.min(F.struct(*ordering, *carried)).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in columns if c not in keys])
 
@@ -55,11 +52,11 @@ def current_posts(raw: DataFrame) -> DataFrame:
         ["id"],
         [
             latest_first(),
-            F.col("title"),
-            F.col("selftext"),
-            F.col("score"),
-            F.col("created_utc"),
-            F.col("community"),
+            "title",
+            "selftext",
+            "score",
+            "created_utc",
+            "community",
         ],
         [c for c in raw.columns],
     )
@@ -72,10 +69,10 @@ def current_comments(raw: DataFrame) -> DataFrame:
         ["id"],
         [
             latest_first(),
-            F.col("body"),
-            F.col("score"),
-            F.col("created_utc"),
-            F.col("permalink"),
+            "body",
+            "score",
+            "created_utc",
+            "permalink",
         ],
         [c for c in raw.columns],
     )

@@ -5,9 +5,8 @@ Comments are the current crawl of each id whose creation time parses. Terms foll
 series' keyword, so case, accents in composed or decomposed form, and spacing do not
 matter; it is written as its terms joined by one space.
 
-Mentions are found without comparing every comment with every keyword: the comment's
-terms are exploded with their positions and joined to the keywords' terms, so only hits
-move on. A keyword occurrence is a start position where all its terms line up; the
+Mentions are found without comparing every comment with every keyword: each term of a comment is
+joined to the keywords that begin with it, and the terms that follow are compared there. The
 non-overlapping count per comment is taken greedily from the left.
 """
 
@@ -41,29 +40,18 @@ def series_keywords(series: DataFrame) -> DataFrame:
     return s.withColumn("term_key", F.array_join(terms("keyword"), " "))
 
 
-def _keyword_positions(keywords: DataFrame) -> DataFrame:
-    return keywords.select(
-        F.col("keyword").alias("kw"),
-        F.size("kterms").alias("klen"),
-        F.posexplode("kterms").alias("kpos", "kterm"),
-    )
-
-
 def mentions(comments: DataFrame, keywords: DataFrame) -> DataFrame:
     """Per comment and keyword with at least one mention: id, day, keyword, n (count).
 
     ``comments`` needs id, day and terms.
     """
-    kp = _keyword_positions(keywords)
-    tokens = comments.select("id", "day", F.posexplode("terms").alias("pos", "term"))
-    hits = tokens.join(kp, tokens.term == kp.kterm).select(
-        "id", "day", "kw", "klen", (F.col("pos") - F.col("kpos")).alias("start")
-    )
-    full = (
-        hits.groupBy("id", "day", "kw", "klen", "start")
-        .agg(F.count(F.lit(1)).alias("matched"))
-        .filter(F.col("matched") == F.col("klen"))
-    )
+    longest = keywords.agg(F.max(F.size("kterms"))).first()[0] or 1
+    # Each term with those that may belong to the same keyword.
+    places = F.transform("terms", lambda _, i: F.slice("terms", i + 1, longest))
+    ahead = comments.select("id", "day", F.posexplode(places).alias("start", "ahead"))
+    named = keywords.select(F.col("keyword").alias("kw"), F.size("kterms").alias("klen"), "kterms")
+    begins = F.get("ahead", F.lit(0)) == F.get("kterms", F.lit(0))
+    full = ahead.join(named, begins & (F.slice("ahead", F.lit(1), F.col("klen")) == F.col("kterms")))
     per_comment = full.groupBy("id", "day", "kw", "klen").agg(F.array_sort(F.collect_list("start")).alias("starts"))
     greedy = F.aggregate(
         "starts",

@@ -20,6 +20,7 @@ from buzzline.functions.text import terms
 from buzzline.operators.crawls import current_comments, current_posts
 from buzzline.operators.validate import timed_rows
 from buzzline.plans.forum import DEDUPED_POST_COLUMNS, DELETED_TEXT, MERGED_COMMENT_COLUMNS, REMOVED_TEXT
+from buzzline.sinks.tables import stored
 
 N_FEATURES = 1 << 16
 TAG_TERMS = 3
@@ -44,7 +45,8 @@ def cluster_post_topics(posts_raw: DataFrame, k: int = 8, seed: int = 7, max_ite
     Columns: post_id, community, year_month, cluster, n_terms, topic (the cluster's most
     frequent terms, joined by spaces).
     """
-    docs = post_documents(posts_raw)
+    # Each step of the pipeline and the result read them again.
+    docs = stored(post_documents(posts_raw))
     pipeline = Pipeline(
         stages=[
             StopWordsRemover(inputCol="words", outputCol="content"),
@@ -55,7 +57,7 @@ def cluster_post_topics(posts_raw: DataFrame, k: int = 8, seed: int = 7, max_ite
         ]
     )
     model = pipeline.fit(docs)
-    assigned = model.transform(docs).select("post_id", "community", "year_month", "content", "cluster")
+    assigned = stored(model.transform(docs).select("post_id", "community", "year_month", "content", "cluster"))
     return assigned.join(cluster_topics(assigned), "cluster", "left").select(
         "post_id", "community", "year_month", F.col("cluster").cast("int").alias("cluster"),
         F.size("content").alias("n_terms"), "topic",

@@ -19,6 +19,6 @@ from buzzline.sinks.tables import BatchTable
 
 def emit_first_arrivals(emitted: BatchTable, batch: DataFrame, batch_id: int, key: str, order: Sequence[str]) -> None:
     """Store each key's first row of the batch by ``order``, unless an earlier batch had the key."""
-    firsts = pick_first(batch.filter(F.col(key).isNotNull()), [key], [F.col(c) for c in order], batch.columns)
+    firsts = pick_first(batch.filter(F.col(key).isNotNull()), [key], order, batch.columns)
     known = emitted.read(before=batch_id).select(key)
     emitted.write(firsts.join(known, key, "left_anti").select(*batch.columns), batch_id)
