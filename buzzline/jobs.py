@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from buzzline import exports
 from buzzline.functions import seconds_to_month
-from buzzline.plans import analysis, change_points, forum, linking, market, subtrends, text, topics, trends
+from buzzline.plans import analysis, change_points, forecasting, forum, linking, market, subtrends, text, topics, trends
 from buzzline.plans.incremental import IncrementalLinker
 from buzzline.session import fresh_dir
 from buzzline.sources.tables import load
@@ -363,3 +363,15 @@ def subtrend_phrases_monthly(spark: SparkSession, root: str) -> DataFrame:
 def trend_change_points(spark: SparkSession, root: str) -> DataFrame:
     """Each series cut where its interest moved to a new level."""
     return change_points.trend_change_points(_series(spark, root), _daily(spark, root), _overall(spark, root))
+
+
+def build_training_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Each asset's volatility with the 28 days before it, as they were known then."""
+    return forecasting.training_sequences(_posts(spark, root), _comments(spark, root), load(spark, root, "market_prices"))
+
+
+def forecast_market_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of the next day's volatility, with and without forum activity."""
+    return forecasting.forecast_market_volatility(
+        _series(spark, root), _posts(spark, root), _comments(spark, root), load(spark, root, "market_prices")
+    )
