@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import pathlib
 import random
+import re
+import textwrap
 import time
 
 import pytest
@@ -83,6 +86,45 @@ def test_licences_ignore_case_spelling_and_copyright_lines(spark, documents):
     assert licences.licences(documents, licences.known_licences(spark)).filter("n_notices > 0").count() == 0
 
 
+def rewrapped(text, width):
+    """The same paragraphs with other line breaks."""
+    return "\n\n".join(textwrap.fill(p, width, break_long_words=False, break_on_hyphens=False) for p in re.split(r"\n\s*\n", text))
+
+
+def published_licences():
+    """Licence texts as published: the short ones of the module, and those that this machine has."""
+    short = [(name, text) for name, text in licences.KNOWN if len(text) > 400]
+    files = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
+    paths = [(name, pathlib.Path("/usr/share/common-licenses", file)) for file, name in files.items()]
+    return short + [(name, path.read_text()) for name, path in paths if path.exists()]
+
+
+def test_licences_are_recognised_at_any_line_width(spark):
+    rows = []
+    for name, text in published_licences():
+        for heading in ("", "The MIT License (MIT)\n\n", "Copyright (c) 2021 Some Body\nAll rights reserved.\n\n", "Copyright 2021 Some Body\n"):
+            if heading.endswith("Body\n") and not text.lstrip().startswith("Perm"):
+                continue
+            rows += [(name, heading + (rewrapped(text, width) if width else text)) for width in (0, 40, 72, 80, 100_000)]
+    # A text with a changed condition is another licence.
+    rows += [(None, text.replace("conditions", "wishes", 1)) for name, text in published_licences() if "conditions" in text]
+    rows += [(None, "The MIT License"), (None, "Copyright (c) 2021 Some Body"), (None, "")]
+    table = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.whole_licence for r in licences.licences(table, licences.known_licences(spark)).collect()}
+    wrong = [(rows[i][0], found, rows[i][1][:60]) for i, found in got.items() if found != rows[i][0]]
+    assert len(got) == len(rows) and not wrong
+
+
+def test_licences_of_repeated_and_odd_rows(spark):
+    known = licences.known_licences(spark)
+    schema = "doc_id long, text string, licence string, known string, lines string"
+    notice = "SPDX-License-Identifier: MIT"
+    rows = [(1, notice, "a", "b", "c"), (1, notice, "a", "b", "c"), (1, "other", None, None, None), (None, None, None, None, None)]
+    got = licences.licences(spark.createDataFrame(rows, schema), known).collect()
+    assert sorted((r.doc_id or 0, r.n_notices) for r in got) == [(0, 0), (1, 0), (1, 1)]
+    assert licences.licences(spark.createDataFrame([], schema), known).count() == 0
+
+
 def test_toxicity_is_learned_on_held_out_texts(spark, documents, nothing):
     # Made-up insults: a third of the texts has one or two of three words.
     insults = ["blargh", "snorfy", "grumpus"]
