@@ -13,7 +13,7 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 # Batches are cut after about this many bytes; a longer text is a batch by itself.
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 20
 WHITE_SPACE = bytes([9, 10, 11, 12, 13, 32])
 NOT_ALPHANUMERIC = bytes(c for c in range(128) if not chr(c).isalnum())
 

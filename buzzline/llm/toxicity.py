@@ -83,7 +83,11 @@ def train(texts: list[np.ndarray], toxic: np.ndarray, seed: int = 7) -> Model:
     share = float(np.clip(toxic.mean(), 0.01, 0.99))
     bias, bias_speed = float(np.log(share / (1 - share))), 1e-2
     lengths = np.array([len(t) for t in texts])
-    places, term = np.unique(np.concatenate(texts), return_inverse=True)
+    # The places are numbered by table, since sorting the terms of all texts takes far more memory.
+    place = np.concatenate(texts)
+    present = np.zeros(1 << TABLE_BITS, dtype=bool)
+    present[place] = True
+    places, term = np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1)[place]
     n_toxic = np.bincount(term, np.repeat(toxic, lengths), len(places))
     n_other = np.bincount(term, minlength=len(places)) - n_toxic
     odds = (n_toxic + PRIOR_TEXTS * share) / (n_other + PRIOR_TEXTS * (1 - share))
