@@ -14,7 +14,7 @@ from buzzline import jobs
 from buzzline.functions.student import two_sided
 from buzzline.operators.ordering import ordered
 from buzzline.plans import analysis, change_points, market_sql, subtrends, text, text_sql
-from buzzline.sources.tables import FORUM_COMMENTS
+from buzzline.sources.tables import FORUM_COMMENTS, TREND_SERIES
 from tests.compare import assert_same_rows
 from tests.test_cases import frame
 
@@ -32,6 +32,24 @@ def test_equals_sql(spark, data_root, folder, job, sql):
     assert_same_rows(job(spark, root), root, sql)
 
 
+def test_phrases_of_a_month_cut_into_parts_equal_sql(spark, sf001, monkeypatch):
+    monkeypatch.setattr(subtrends, "PART_TERMS", 400)
+    assert_same_rows(jobs.subtrend_phrases_monthly(spark, sf001), sf001, text_sql.SUBTREND_PHRASES_MONTHLY)
+
+
+def test_a_repeated_phrase_counts_once_per_comment(spark):
+    # Made-up comments: one repeats a phrase, and those of another community have no terms.
+    bodies = {"c": ["gas fee gas fee"] * 4 + ["gas fee", "fee gas"], "d": ["..."] * 6}
+    rows = [
+        {"id": f"{community}{i}", "community": community, "body": body, "created_utc": "1654473600"}
+        for community, texts in bodies.items()
+        for i, body in enumerate(texts)
+    ]
+    series = frame(spark, TREND_SERIES, [{"keyword": "Gas  fee"}])
+    found = subtrends.subtrend_phrases_monthly(series, frame(spark, FORUM_COMMENTS, rows)).collect()
+    assert {(r.phrase, r.n_comments, r.tracked) for r in found} == {("gas fee", 5, True), ("fee gas", 5, False)}
+
+
 def test_rising_terms_need_comments_in_the_weeks_before(spark):
     # Made-up comments: a new word appears after weeks with, some without and only without comments.
     monday = 1654473600  # 2022-06-06
