@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from buzzline import jobs
-from buzzline.plans import trends_sql
+from buzzline.plans import trends, trends_sql
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -33,3 +34,13 @@ CASES = [
 def test_matches_expected_sql(spark, data_root, folder, job, sql):
     root = f"{data_root}/{folder}"
     assert_same_rows(job(spark, root), root, sql)
+
+
+def test_series_are_numbered_by_many_tasks(spark):
+    days = spark.range(3000).select(
+        (F.col("id") % 3).alias("keyword"), F.date_add(F.lit("2020-01-01").cast("date"), F.expr("int(id div 3)")).alias("date")
+    )
+    numbered = trends.with_row_index(days, ["keyword"], ["date"])
+    assert numbered.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    got = sorted((r.keyword, r.date, r.row_index) for r in numbered.collect())
+    assert [index for *_, index in got] == [*range(1000)] * 3
