@@ -70,7 +70,8 @@ def table_index(rows: DataFrame, series_order: list[str]) -> DataFrame:
     starts = totals.select("_range", rows_before(Window.orderBy("_range")).alias("_start"))
     within = ranges.withColumn("_before", rows_before(Window.partitionBy("_range").orderBy(*series_order)))
     offsets = within.join(starts, "_range").select(*series_order, (F.col("_start") + F.col("_before")).alias("_offset"))
-    return rows.join(offsets, series_order).withColumn(
+    # By their compressed size the rows may seem small enough to be sent to every task; the offsets are smaller.
+    return rows.join(offsets.hint("shuffle_hash"), series_order).withColumn(
         "index", F.col("_offset") + F.col("row_index")
     ).drop("_offset")
 

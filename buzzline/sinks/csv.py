@@ -13,10 +13,15 @@ all rows, after a shuffle so that the plan above stays parallel.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# An indexed table has a part for each so many rows, up to the session's number of shuffle partitions.
+ROWS_PER_PART = 1_000
+
 PORTABLE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -52,14 +57,18 @@ def write_indexed_csv(df: DataFrame, path: str, index_col: str, single_file: boo
     """Write ``df`` as portable CSV ordered by ``index_col``, renamed to '' and first.
 
     Returns False, writing nothing, when ``df`` has no rows. The parts, in the order of their
-    names, hold consecutive ranges of the index.
+    names, hold consecutive ranges of the index. Their number is given, because adaptive execution
+    would sort rows that compress well in one task.
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if df.isEmpty():
+        n_rows = df.count()
+        if not n_rows:
             return False
         rest = [c for c in df.columns if c != index_col]
-        ordered = df.repartition(1).sortWithinPartitions(index_col) if single_file else df.orderBy(index_col)
+        most = 1 if single_file else int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_parts = min(most, math.ceil(n_rows / ROWS_PER_PART))
+        ordered = df.repartitionByRange(n_parts, index_col).sortWithinPartitions(index_col)
         write_portable_csv(ordered.select(F.col(index_col).alias(""), *rest), path)
         return True
     finally:

@@ -130,6 +130,13 @@ def test_table_index_runs_on_over_ranges_of_series(spark):
     assert [r["index"] for r in got] == list(range(3_000))
 
 
+def test_indexed_csv_is_sorted_by_many_tasks(spark, tmp_path):
+    path = tmp_path / "parts"
+    assert write_indexed_csv(spark.range(5000).select(F.col("id").alias("index"), F.lit("same").alias("v")), str(path), "index")
+    parts = [list(csv.reader(part.open()))[1:] for part in sorted(path.glob("part-*.csv"))]
+    assert len(parts) > 1 and [int(r[0]) for rows in parts for r in rows] == list(range(5000))
+
+
 def test_indexed_csv_keeps_index_order_over_many_partitions(spark, tmp_path):
     n = 5000
     df = spark.range(n).select((F.lit(n - 1) - F.col("id")).alias("index"), F.col("id").alias("v")).repartition(16)
