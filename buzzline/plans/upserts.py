@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buzzline.operators.crawls import current_comments, current_posts
 from buzzline.plans.forum import DEDUPED_POST_COLUMNS, MERGED_COMMENT_COLUMNS
-from buzzline.sinks.tables import BatchTable
+from buzzline.sinks.tables import BatchTable, stored
 from buzzline.sources.tables import FORUM_COMMENTS, FORUM_POSTS
 
 
@@ -31,6 +31,15 @@ class CrawlTable:
     def read(self, before: int | None = None) -> DataFrame:
         return self.choose(self.table.read(before)).select(*self.columns)
 
+    def read_ids(self, ids: DataFrame, before: int) -> DataFrame:
+        """The current rows of ``ids``, as of the batches before ``before``.
+
+        Most ids of a crawl are new. Those that aren't are found first, without the texts.
+        """
+        rows = self.table.read(before)
+        known = stored(ids.select("id").distinct().join(rows.select("id"), "id", "left_semi"))
+        return self.choose(rows.join(known, "id", "left_semi")).select(*self.columns)
+
 
 def _columns(names: list[str], declared: dict[str, str]) -> str:
     return ", ".join(f"{name} {declared[name]}" for name in names)

@@ -138,3 +138,15 @@ def test_snapshots_replace_old_batches_and_survive_a_stop(spark, tmp_path):
     rows(("broken", 1)).write.parquet(str(tmp_path / "t/_snapshots/rows-9"))
     assert ("broken", 1) not in content(BatchTable(spark, str(tmp_path / "t"), "k string, v long"))
     assert spark.read.parquet(str(tmp_path / "t")).count() == 18
+
+
+def test_current_rows_of_some_ids_are_those_of_the_batches_before(spark, tmp_path):
+    # Made-up crawls: k1 is crawled three times, k2 once and k3 only later.
+    table = upserts.comments_table(spark, str(tmp_path / "comments"))
+    crawls = [{"k1": "first", "k2": "other"}, {"k1": "second"}, {"k1": "third", "k3": "new"}]
+    for batch, bodies in enumerate(crawls):
+        rows = [{"id": i, "body": body, "retrieved_utc": _at(T + batch)} for i, body in bodies.items()]
+        table.upsert(_frame(spark, FORUM_COMMENTS, rows), batch)
+    ids = spark.createDataFrame([("k1",), ("k1",), ("k3",), (None,)], "id string")
+    assert [(r.id, r.body) for r in table.read_ids(ids, before=2).collect()] == [("k1", "second")]
+    assert table.read_ids(ids, before=0).isEmpty()
