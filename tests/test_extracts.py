@@ -96,3 +96,19 @@ def test_extracts_with_a_bad_row_are_left_out_whole_and_reported(spark, tmp_path
         ("daily", "pear, ripe", "US", "2020-01-01", 3, 2, "2020-01-32", "3"),
         ("overall", "apple", "US", "2020-01-01 2020-03-31", 1, 1, "2020-01-01", "<1"),
     ]
+
+
+def test_a_file_may_hold_several_extracts_of_its_keyword(spark, tmp_path):
+    # Made-up series of three months, of which the second has a bad value.
+    lines = ["date,extractTimeframe,coin,isPartial", "2020-01-01,2020-01-01,1,False", "2020-02-01,2020-02-01,2,False"]
+    lines += ["2020-02-02,2020-02-01,n/a,False", "2020-03-01,2020-03-01,,True"]
+    _write(tmp_path / "landing/daily/geo=US/coin.csv", "\n".join(lines))
+    loaded = load_extracts(spark, str(tmp_path / "landing"), str(tmp_path / "table"))
+    assert sorted((r.kind, r.keyword, r.geo, r.timeframe, str(r.date), r.value) for r in loaded.rows.collect()) == [
+        ("daily", "coin", "US", "2020-01-01", "2020-01-01", 1),
+        ("daily", "coin", "US", "2020-03-01", "2020-03-01", None),
+    ]
+    assert [tuple(r) for r in loaded.left_out.collect()] == [("daily", "coin", "US", "2020-02-01", 2, 1, "2020-02-02", "n/a")]
+    assert {r.window_start for r in read_daily_extracts(spark, str(tmp_path / "landing")).collect()} == {
+        "2020-01-01", "2020-02-01", "2020-03-01"
+    }
