@@ -3,8 +3,9 @@
 State lives under one folder:
 
 * ``posts`` and ``comments``: the kept rows of every processed crawl date, partitioned
-  by creation day and then ``crawl_date`` (a rerun of a date overwrites just its own
-  partitions, and relinking a day reads only that day's folders);
+  by ``landing``, the crawl date, so a rerun of a date overwrites just its own folder. A crawl
+  reaches months back, so folders for creation days inside it would be many and small;
+  relinking skips the files whose range of creation times lies outside the relinked days;
 * ``pairs``: the pairs table, partitioned by ``post_day`` (UTC date of the post);
 * ``done``: one marker row per finished crawl date.
 
@@ -33,8 +34,8 @@ from buzzline.sinks.tables import overwrite_partitions, path_exists
 # Schemas of the state tables, so that reads need no inference and work before the
 # first write of a table.
 STATE_SCHEMAS = {
-    "posts": "post_id string, post_title string, post_secs bigint, post_day date, landing string",
-    "comments": "post_id string, comment_body string, comment_secs bigint, comment_day date, landing string",
+    "posts": "post_id string, post_title string, post_secs bigint, landing string",
+    "comments": "post_id string, comment_body string, comment_secs bigint, landing string",
     "pairs": "post_id string, post_title string, post_created_utc timestamp, comment_body string,"
     " comment_created_utc timestamp, post_day date",
 }
@@ -45,6 +46,12 @@ def crawl_date(col: str = "retrieved_utc") -> F.Column:
     return seconds_to_day(F.unix_seconds(F.col(col)))
 
 
+def _made_on(seconds: str, days: list[dt.date]) -> F.Column:
+    """Whether a time lies on one of the sorted ``days``; its range lets Parquet skip other files."""
+    first, last = ((day - dt.date(1970, 1, 1)).days * DAY_SECONDS for day in (days[0], days[-1]))
+    return F.col(seconds).between(first, last + DAY_SECONDS - 1) & seconds_to_day(seconds).isin(days)
+
+
 class IncrementalLinker:
     """Incrementally maintained pairs table under ``state_dir``."""
 
@@ -110,27 +117,27 @@ class IncrementalLinker:
             F.col("id").alias("post_id"),
             F.col("title").alias("post_title"),
             F.col("created_secs").alias("post_secs"),
-            seconds_to_day("created_secs").alias("post_day"),
             label.alias("landing"),
         )
         comments = clean_comments(comments_raw).filter(F.col("post_id") != "").select(
             "post_id",
             F.col("body").alias("comment_body"),
             F.col("created_secs").alias("comment_secs"),
-            seconds_to_day("created_secs").alias("comment_day"),
             label.alias("landing"),
         )
-        overwrite_partitions(posts, self.posts_path, ["post_day", "landing"])
-        overwrite_partitions(comments, self.comments_path, ["comment_day", "landing"])
+        overwrite_partitions(posts, self.posts_path, ["landing"])
+        overwrite_partitions(comments, self.comments_path, ["landing"])
 
         # Post days this landing can change: its posts' days, and every day a new
         # comment's window reaches back to. A small set (at most one row per calendar
-        # day), so it is collected and used as a partition filter on the stored rows.
-        reach = F.sequence(seconds_to_day(F.col("comment_secs") - self.window), F.col("comment_day"))
+        # day), so it is collected and used as a filter on the stored rows.
+        reach = F.sequence(seconds_to_day(F.col("comment_secs") - self.window), seconds_to_day("comment_secs"))
+        stored_posts, stored_comments = self._read(self.posts_path), self._read(self.comments_path)
+        landed = F.col("landing").isin(labels)
         touched_rows = (
-            self._stored(self.posts_path, labels)
-            .select("post_day")
-            .unionByName(self._stored(self.comments_path, labels).select(F.explode(reach).alias("post_day")))
+            stored_posts.filter(landed)
+            .select(seconds_to_day("post_secs").alias("post_day"))
+            .unionByName(stored_comments.filter(landed).select(F.explode(reach).alias("post_day")))
             .distinct()
             .collect()
         )
@@ -140,8 +147,8 @@ class IncrementalLinker:
         span = math.ceil(self.window / DAY_SECONDS)
         comment_days = sorted({d + dt.timedelta(days=k) for d in touched for k in range(span + 1)})
 
-        all_posts = self._read(self.posts_path).filter(F.col("post_day").isin(touched))
-        all_comments = self._read(self.comments_path).filter(F.col("comment_day").isin(comment_days))
+        all_posts = stored_posts.filter(_made_on("post_secs", touched))
+        all_comments = stored_comments.filter(_made_on("comment_secs", comment_days))
         pairs = link_in_window(
             all_posts.select("post_id", "post_title", "post_secs"),
             all_comments.select("post_id", "comment_body", "comment_secs"),
@@ -163,9 +170,6 @@ class IncrementalLinker:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 
-    def _stored(self, path: str, labels: list[str]) -> DataFrame:
-        return self._read(path).filter(F.col("landing").isin(labels))
-
     # ---------------------------------------------------------------- whole runs
 
     def pending_dates(self, posts_raw: DataFrame, comments_raw: DataFrame) -> list[dt.date]:

@@ -86,6 +86,19 @@ def test_resume_after_a_stop_in_the_middle_of_a_batch(spark, tmp_path, monkeypat
     assert same_rows([tuple(r) for r in again.pairs().collect()], expected(posts, comments)) is None
 
 
+def test_state_folders_do_not_grow_with_the_days_that_a_crawl_reaches_back(spark, tmp_path):
+    # Made-up comments of 28 days, all crawled on one later day.
+    posts, _ = crawl(spark)
+    days = range(28)
+    link = "/c/x/comments/a1/s/k/"
+    rows = [{"id": f"k{d}", "permalink": link, "body": "b", "created_utc": str(T + d * DAY), "retrieved_utc": _at(T + 30 * DAY)} for d in days]
+    comments = _frame(spark, FORUM_COMMENTS, rows)
+    linker = IncrementalLinker(spark, str(tmp_path / "state"))
+    linker.catch_up(posts, comments, dates_per_increment=9)
+    assert len({p.parent for p in (tmp_path / "state/comments").rglob("*.parquet")}) == 1
+    assert same_rows([tuple(r) for r in linker.pairs().collect()], expected(posts, comments)) is None
+
+
 def test_batches_are_replaced_by_a_replay_and_may_be_empty(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path / "table"), "id string")
     assert table.read().count() == 0
